@@ -1,0 +1,35 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dictionary (in rows) that is shipped to every task instead of shuffled.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it; larger tables are joined by shuffle.
+
+    Only used for dictionaries (lexicons, alias lists) whose size does not grow with the data,
+    so the count is cheap; the check keeps an unexpectedly large dictionary from being
+    broadcast to every executor.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, salt_of: str,
+                buckets: int = 32, how: str = "inner") -> DataFrame:
+    """Equi-join on ``key`` with the big side spread over ``buckets`` sub-keys.
+
+    A key that occurs in a large share of ``big`` (a common word in every article) would put
+    all of its rows in one shuffle partition. Each ``big`` row gets a salt from a hash of the
+    ``salt_of`` column, and every ``small`` row is repeated once per salt, so a hot key is split
+    into ``buckets`` evenly loaded partitions. ``small`` must have one row per key or few.
+    """
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_of)), F.lit(buckets)))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

@@ -1,0 +1,54 @@
+"""Keyed merge of answer batches into a stored table (newest answer wins).
+
+The store is a folder of numbered versions; each merge writes the next version and never
+rewrites the one it reads, so a failed merge leaves the previous version as the current one.
+Newest-wins is associative, commutative and idempotent, so batch order and replays do not
+change the result.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlens.sources.files import _hadoop_fs
+
+ORDER = ("requested_at", "response_id")
+
+
+def _versions(spark: SparkSession, store: str) -> list[int]:
+    fs, path = _hadoop_fs(spark, store)
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("version=") and fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def read_store(spark: SparkSession, store: str) -> DataFrame | None:
+    versions = _versions(spark, store)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{store.rstrip('/')}/version={versions[-1]}")
+
+
+def newest_per_key(df: DataFrame, key: str, order: tuple[str, ...] = ORDER) -> DataFrame:
+    """One row per key: the row with the greatest ``order`` tuple (a map-side combinable max)."""
+    cols = df.columns
+    packed = df.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("row"))
+    return packed.select("row.*")
+
+
+def merge_into_store(spark: SparkSession, batch: DataFrame, store: str, key: str) -> int:
+    """Merge ``batch`` into ``store`` by ``key`` and return the new version number."""
+    versions = _versions(spark, store)
+    current = read_store(spark, store)
+    combined = batch if current is None else current.select(*batch.columns).unionByName(batch)
+    merged = newest_per_key(combined, key)
+    version = (versions[-1] + 1) if versions else 1
+    merged.write.mode("errorifexists").parquet(f"{store.rstrip('/')}/version={version}")
+    return version
