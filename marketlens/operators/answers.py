@@ -14,11 +14,9 @@ from marketlens.functions.answer_json import parsed_answer
 from marketlens.functions.labels import (
     BUSINESS_LABELS, INSIGHT_FIELDS, LIST_FIELDS, SCORE_RANGES, SECTOR_LABELS, SENTIMENT_LABELS,
 )
-from marketlens.functions.text import py_strip, split_list_text
 from marketlens.functions.times import utc_date
 from marketlens.functions.urls import url_pub_date, url_source
 
-MISSING_TEXTS = ("", "None", "N/A")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -49,87 +47,97 @@ def answer_rejects(responses: DataFrame) -> DataFrame:
         "response_id", "url", "reason", "raw", "error")
 
 
-def _norm_key(key: Column) -> Column:
-    return F.replace(F.lower(key), F.lit(" "), F.lit("_"))
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def field_entry(field: str, case_insensitive: bool = True) -> Column:
-    """The entry of ``entries`` that answers ``field`` (``Business`` wins over other spellings)."""
-    def first(pred):
-        return F.get(F.filter("entries", pred), 0)
+def field_entry_sql(field: str) -> str:
+    """SQL for the entry of ``entries`` that answers ``field``.
 
-    matched = first(lambda e: _norm_key(e["key"]) == F.lit(field)) if case_insensitive \
-        else first(lambda e: e["key"] == F.lit(field))
+    Keys match after lower-casing and turning spaces into underscores; for ``business`` the
+    key ``Business`` wins over other spellings.
+    """
+    matched = (f"get(filter(entries, e -> replace(lower(e.key), ' ', '_') = {_sql_text(field)}), 0)")
     if field == "business":
-        return F.coalesce(first(lambda e: e["key"] == F.lit("Business")), matched)
+        return f"coalesce(get(filter(entries, e -> e.key = 'Business'), 0), {matched})"
     return matched
 
 
-def flat_value(entry: Column) -> Column:
+def field_entry(field: str) -> Column:
+    return F.expr(field_entry_sql(field))
+
+
+def with_field_entries(acc: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """One struct column per insight field holding the answer entry for it (or NULL).
+
+    The lookup runs once per field here; later expressions refer to these columns instead of
+    repeating the search through ``entries``. Expressions are given as SQL text so that building
+    the plan costs one call per column.
+    """
+    return acc.selectExpr(*keep, *[f"{field_entry_sql(f)} AS `_e_{f}`" for f in INSIGHT_FIELDS])
+
+
+def flat_value_sql(e: str) -> str:
     """Export text of one answer value: lists joined by ', ', JSON null written as '0'."""
-    items_text = F.array_join(F.transform(entry["items"], lambda x: F.coalesce(x, F.lit("null"))),
-                              ", ")
-    return (F.when(entry.isNull(), F.lit(None).cast("string"))
-            .when(entry["type"] == "array", items_text)
-            .when(entry["type"] == "null", F.lit("0"))
-            .otherwise(entry["text"]))
+    return (f"CASE WHEN {e} IS NULL THEN CAST(NULL AS STRING) "
+            f"WHEN {e}.type = 'array' THEN array_join(transform({e}.items, x -> coalesce(x, 'null')), ', ') "
+            f"WHEN {e}.type = 'null' THEN '0' ELSE {e}.text END")
 
 
 def flatten_answers(responses: DataFrame) -> DataFrame:
     """Flat text row per accepted answer, as the CSV export writes it."""
     acc = accepted(parse_responses(responses.select("response_id", "url", "raw", "error")))
-    return acc.select("response_id", *[flat_value(field_entry(f)).alias(f) for f in INSIGHT_FIELDS])
+    fields = with_field_entries(acc, ("response_id",))
+    return fields.selectExpr("response_id",
+                             *[f"{flat_value_sql(f'`_e_{f}`')} AS {f}" for f in INSIGHT_FIELDS])
 
 
 # ---- typed main table -------------------------------------------------------------------
 
-def _missing(entry: Column) -> Column:
-    return (entry.isNull() | (entry["type"] == "null")
-            | ((entry["type"] == "string") & entry["text"].isin(*MISSING_TEXTS)))
-
-
-def _list_value(entry: Column, sep: str) -> tuple[Column, Column]:
-    """(value, failed) of a list field."""
-    from_array = F.filter(entry["items"],
-                          lambda x: x.isNotNull() & ~x.isin(*MISSING_TEXTS))
-    from_text = split_list_text(entry["text"], sep)
-    value = (F.when(_missing(entry), F.lit(None))
-             .when(entry["type"] == "array", from_array)
-             .when(entry["type"] == "string", from_text)
-             .when(entry["type"] == "number", F.array(entry["text"])))
-    failed = ~_missing(entry) & entry["type"].isin("object", "boolean")
-    return value, failed
+_MISSING_SQL = "('', 'None', 'N/A')"
+_WS = r"[\s\x{1c}-\x{1f}]"
+STRIP_SQL = "regexp_replace(@X@, r'(?U)^" + _WS + "+|" + _WS + "+\\z', '')"
 
 
-def _score_value(entry: Column, lo: float, hi: float) -> tuple[Column, Column]:
-    number = F.when(entry["type"].isin("number", "string"), entry["text"].try_cast("double"))
-    ok = number.isNotNull() & ~F.isnan(number) & number.between(lo, hi)
-    value = F.when(~_missing(entry) & ok, number)
-    failed = ~_missing(entry) & ~F.coalesce(ok, F.lit(False))
-    return value, failed
+def _missing_sql(e: str) -> str:
+    return f"({e} IS NULL OR {e}.type = 'null' OR ({e}.type = 'string' AND {e}.text IN {_MISSING_SQL}))"
 
 
-def _label_value(entry: Column, labels: tuple[str, ...]) -> tuple[Column, Column]:
-    key = F.lower(py_strip(entry["text"]))
-    canonical = F.lit(None).cast("string")
-    for label in reversed(labels):
-        canonical = F.when(key == F.lit(label.lower()), F.lit(label)).otherwise(canonical)
-    is_text = entry["type"] == "string"
-    value = F.when(~_missing(entry) & is_text, canonical)
-    failed = ~_missing(entry) & value.isNull()
+def _list_sql(e: str, sep: str) -> tuple[str, str]:
+    pieces = STRIP_SQL.replace("@X@", "p")
+    value = (f"CASE WHEN {_missing_sql(e)} THEN CAST(NULL AS ARRAY<STRING>) "
+             f"WHEN {e}.type = 'array' THEN filter({e}.items, x -> x IS NOT NULL AND x NOT IN {_MISSING_SQL}) "
+             f"WHEN {e}.type = 'string' THEN filter(transform(split({e}.text, '{sep}'), p -> {pieces}), p -> p != '') "
+             f"WHEN {e}.type = 'number' THEN array({e}.text) END")
+    failed = f"(NOT {_missing_sql(e)} AND {e}.type IN ('object', 'boolean'))"
     return value, failed
 
 
-def _money_value(entry: Column) -> tuple[Column, Column]:
-    pieces, kind_failed = _list_value(entry, ",")
-    as_decimal = F.transform(pieces, lambda x: x.try_cast("decimal(20,6)"))
-    kept = F.filter(as_decimal, lambda x: x.isNotNull())
-    failed = kind_failed | (F.coalesce(F.size(kept), F.lit(0)) < F.coalesce(F.size(pieces), F.lit(0)))
-    return kept, failed
+def _score_sql(e: str, lo: float, hi: float) -> tuple[str, str]:
+    num = f"(CASE WHEN {e}.type IN ('number', 'string') THEN try_cast({e}.text AS DOUBLE) END)"
+    ok = f"coalesce({num} IS NOT NULL AND NOT isnan({num}) AND {num} BETWEEN {lo} AND {hi}, false)"
+    return (f"CASE WHEN NOT {_missing_sql(e)} AND {ok} THEN {num} END",
+            f"(NOT {_missing_sql(e)} AND NOT {ok})")
+
+
+def _label_sql(e: str, labels: tuple[str, ...]) -> tuple[str, str]:
+    key = f"lower({STRIP_SQL.replace("@X@", e + '.text')})"
+    cases = " ".join(f"WHEN {_sql_text(label.lower())} THEN {_sql_text(label)}" for label in labels)
+    value = f"CASE WHEN NOT {_missing_sql(e)} AND {e}.type = 'string' THEN CASE {key} {cases} END END"
+    return value, f"(NOT {_missing_sql(e)} AND ({value}) IS NULL)"
+
 
+def _money_sql(e: str) -> tuple[str, str]:
+    pieces, kind_failed = _list_sql(e, ",")
+    kept = f"filter(transform({pieces}, x -> try_cast(x AS DECIMAL(20,6))), x -> x IS NOT NULL)"
+    failed = f"({kind_failed} OR coalesce(size({kept}), 0) < coalesce(size({pieces}), 0))"
+    return f"CAST({kept} AS ARRAY<DECIMAL(20,6)>)", failed
 
-def _text_value(entry: Column) -> Column:
-    return F.when(~_missing(entry), entry["text"])
+
+_URL_COLUMNS = {
+    "article_id": "md5(url)",
+    "link": "url",
+}
 
 
 def conform_entries(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -139,47 +147,44 @@ def conform_entries(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     ranges and label sets; failing values become NULL (or are dropped from lists) and the
     field names are listed, sorted, in ``violations``.
     """
-    cols: dict[str, Column] = {}
-    failures: list[tuple[str, Column]] = []
+    df = with_field_entries(df, tuple(dict.fromkeys(extra + ("url",))))
+    cols: dict[str, str] = {}
+    failures: list[tuple[str, str]] = []
     for field in INSIGHT_FIELDS:
-        entry = field_entry(field)
-        if field == "article_id":
-            cols[field] = F.md5(F.col("url"))
-        elif field == "link":
-            cols[field] = F.col("url")
-        elif field == "publication_date":
-            cols[field] = url_pub_date(F.col("url"))
-        elif field == "source":
-            cols[field] = url_source(F.col("url"))
+        e = f"`_e_{field}`"
+        if field in _URL_COLUMNS:
+            cols[field] = _URL_COLUMNS[field]
+        elif field in ("publication_date", "source"):
+            cols[field] = "NULL"
         elif field == "financial_metrics":
-            cols[field], bad = _money_value(entry)
+            cols[field], bad = _money_sql(e)
             failures.append((field, bad))
         elif field in LIST_FIELDS:
-            cols[field], bad = _list_value(entry, ";" if field == "locations" else ",")
+            cols[field], bad = _list_sql(e, ";" if field == "locations" else ",")
             failures.append((field, bad))
         elif field in SCORE_RANGES:
-            cols[field], bad = _score_value(entry, *SCORE_RANGES[field])
-            failures.append((field, bad))
-        elif field == "sentiment_analysis":
-            cols[field], bad = _label_value(entry, SENTIMENT_LABELS)
-            failures.append((field, bad))
-        elif field == "business":
-            cols[field], bad = _label_value(entry, BUSINESS_LABELS)
+            cols[field], bad = _score_sql(e, *SCORE_RANGES[field])
             failures.append((field, bad))
-        elif field == "sectors":
-            cols[field], bad = _label_value(entry, SECTOR_LABELS)
+        elif field in ("sentiment_analysis", "business", "sectors"):
+            labels = {"sentiment_analysis": SENTIMENT_LABELS, "business": BUSINESS_LABELS,
+                      "sectors": SECTOR_LABELS}[field]
+            cols[field], bad = _label_sql(e, labels)
             failures.append((field, bad))
         else:
-            cols[field] = _text_value(entry)
-    violations = F.array_sort(F.array_compact(F.array(
-        *[F.when(bad, F.lit(name)) for name, bad in sorted(failures)])))
+            cols[field] = f"CASE WHEN NOT {_missing_sql(e)} THEN {e}.text END"
+    violations = ("array_sort(array_compact(array("
+                  + ", ".join(f"CASE WHEN {bad} THEN '{name}' END" for name, bad in sorted(failures))
+                  + ")))")
     ordered = ["article_id", "link", "title", "author", "publication_date", "source"] + [
         f for f in INSIGHT_FIELDS if f not in
         ("article_id", "link", "title", "author", "publication_date", "source")]
-    typed = {name: cols[name] for name in ordered}
-    typed["financial_metrics"] = typed["financial_metrics"].cast("array<decimal(20,6)>")
-    return df.select(*extra, *[c.alias(n) for n, c in typed.items()],
-                     violations.alias("violations"))
+    typed = df.selectExpr(*extra, *[f"{cols[n]} AS {n}" for n in ordered if n not in
+                                    ("publication_date", "source")],
+                          "url", f"{violations} AS violations")
+    u = F.col("url")
+    return typed.select(*extra, *[
+        (url_pub_date(u) if n == "publication_date" else url_source(u) if n == "source"
+         else F.col(n)).alias(n) for n in ordered], "violations")
 
 
 def conform_answers(responses: DataFrame, keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
