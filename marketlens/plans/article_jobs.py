@@ -173,3 +173,12 @@ def content_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
         "category", F.char_length("text").alias("length"))
     return sketches.length_quantiles(rows, "category", "length")
 
+
+
+def category_folders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write every scraped record under its lower-cased category folder and read them back."""
+    from marketlens.session import scratch_path
+    from marketlens.sources import files
+    out = out or scratch_path(spark, "by_category")
+    files.write_by_category(_scraped(spark, folder).select("url", "category", "title", "content"), out)
+    return spark.read.parquet(out).select("folder", "url", "category", "title", "content")
