@@ -105,3 +105,25 @@ def prompt_texts(identity: DataFrame, template: str = DEFAULT_TEMPLATE,
         F.lit('\n\nArticle Content:\n"""\n'), clean_prompt_text(F.col("text"), max_length),
         F.lit('\n"""'))
     return identity.select("article_id", "url", prompt.alias("prompt"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+CONTENT_SELECTION_SQL = """
+SELECT url, category, title, author, coalesce(nullif(content, ''), nullif(body, '')) AS text
+FROM scraped_articles WHERE coalesce(nullif(content, ''), nullif(body, '')) IS NOT NULL
+"""
+
+URL_METADATA_SQL = """
+WITH u AS (SELECT DISTINCT url FROM scraped_articles),
+d AS (SELECT url, regexp_extract(url, '/([0-9]{4})/([0-9]{2})/([0-9]{2})/', ['y', 'm', 'd']) AS p,
+             regexp_extract(regexp_replace(regexp_extract(url, '://([^/]*)', 1), 'www\\.', '', 'g'),
+                            '^[^.]*') AS label
+      FROM u)
+SELECT url,
+       CASE WHEN p.y = '' THEN 'Unknown' ELSE p.y || '-' || p.m || '-' || p.d END AS url_date,
+       CASE WHEN p.y = '' THEN NULL ELSE try_strptime(p.y || '-' || p.m || '-' || p.d, '%Y-%m-%d')::DATE END AS pub_date,
+       regexp_extract(url, '[^/]*$') AS slug,
+       upper(substr(label, 1, 1)) || lower(substr(label, 2)) AS source
+FROM d
+"""

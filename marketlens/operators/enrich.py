@@ -175,3 +175,42 @@ def money_amounts(text: Column) -> Column:
                 .otherwise(F.lit(0.000001))).cast("decimal(10,6)")
         return (number * mult).try_cast("decimal(20,6)")
     return F.transform(zipped, value)
+
+
+# ---- extractive stand-ins for the model-only fields ----------------------------------------
+
+SENTENCE_SPLIT = r"(?<=[.!?])\s+"
+CUSTOMER_CUES = r"(?i)\b(customers?|users?|clients?|consumers?|buyers?|patients?|developers?)\b"
+COMPETITOR_CUES = r"(?i)\b(compet\w*|rivals?|versus|vs\.?|incumbents?)\b"
+TECH_CUES = r"(?i)\b(AI|artificial intelligence|machine learning|models?|data|automation|robotics|cloud|software|platform|quantum|chips?)\b"
+IMPACT_CUES = r"(?i)\b(shutdown|outage|layoffs?|fined|breach|recall|lawsuit|record|acquires?|acquisition|raises?|ipo|bankrupt\w*|decline|surge)\b"
+
+
+def extractive_fields(docs: DataFrame) -> DataFrame:
+    """Model-free stand-ins for the fields only a language model fills.
+
+    ``summary`` is the lead sentence; ``customer_insights`` and ``competitor_analysis`` join the
+    sentences that mention customers or competitors; ``relevance_score`` and ``severity_score``
+    scale the share of sentences with technology cues and impact cues onto 1 to 10.
+    ``innovations`` and ``market_gaps`` stay NULL: they are inferences, not text spans.
+    """
+    sentences = F.filter(F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), SENTENCE_SPLIT),
+                         lambda s: s != "")
+    n = F.greatest(F.size("s"), F.lit(1))
+
+    def joined(pattern: str) -> Column:
+        hits = F.filter("s", lambda x: x.rlike(pattern))
+        return F.when(F.size(hits) > 0, F.array_join(hits, " "))
+
+    def scaled(pattern: str) -> Column:
+        share = F.size(F.filter("s", lambda x: x.rlike(pattern))) / n
+        return F.round(F.lit(1.0) + F.lit(9.0) * F.least(F.lit(1.0), share * 4), 1)
+    return docs.select("article_id", sentences.alias("s")).select(
+        "article_id",
+        F.get("s", 0).alias("summary"),
+        F.lit(None).cast("array<string>").alias("innovations"),
+        F.lit(None).cast("array<string>").alias("market_gaps"),
+        joined(COMPETITOR_CUES).alias("competitor_analysis"),
+        joined(CUSTOMER_CUES).alias("customer_insights"),
+        scaled(TECH_CUES).alias("relevance_score"),
+        scaled(IMPACT_CUES).alias("severity_score"))

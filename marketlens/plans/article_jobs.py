@@ -182,3 +182,35 @@ def category_folders(spark: SparkSession, folder: str, out: str | None = None) -
     out = out or scratch_path(spark, "by_category")
     files.write_by_category(_scraped(spark, folder).select("url", "category", "title", "content"), out)
     return spark.read.parquet(out).select("folder", "url", "category", "title", "content")
+
+
+def model_only_fields(spark: SparkSession, folder: str, model_factory=None,
+                      out: str | None = None) -> DataFrame:
+    """Summary, innovations, market gaps, competitor and customer insights, relevance and severity.
+
+    With a ``model_factory`` the extraction job asks the model (answers are stored under ``out``)
+    and the fields come from the typed answers; without one, extractive stand-ins are computed
+    from the article text.
+    """
+    fields = ["summary", "innovations", "market_gaps", "competitor_analysis",
+              "customer_insights", "relevance_score", "severity_score"]
+    if model_factory is None:
+        return EN.extractive_fields(_docs(spark, folder))
+    from marketlens.operators.answers import conform_answers
+    from marketlens.plans.refresh import answers_as_responses, extract_insights
+    from marketlens.session import scratch_path
+    out = out or scratch_path(spark, "model_fields")
+    outcomes = extract_insights(spark, folder, model_factory, out)
+    typed = conform_answers(answers_as_responses(outcomes.withColumn(
+        "requested_at", F.current_timestamp())))
+    return typed.select("article_id", *fields)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+CATEGORY_OVERLAP_SQL = """
+WITH p AS (SELECT DISTINCT url, category FROM scraped_articles)
+SELECT a.category AS category_a, b.category AS category_b, count(*) AS n_shared
+FROM p a JOIN p b ON a.url = b.url AND a.category < b.category
+GROUP BY ALL
+"""
