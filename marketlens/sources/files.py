@@ -17,9 +17,12 @@ CSV_WRITE_OPTIONS = {
 }
 CSV_READ_OPTIONS = {
     "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true",
-    "nullValue": "", "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
+    "nullValue": "", "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false", "mode": "FAILFAST", "enforceSchema": "false",
 }
+# The reader maps both an unquoted empty field and a quoted "" to NULL when they share one
+# marker, so a quoted "" is read as this marker and turned back into '' afterwards.
+_EMPTY_MARK = "\u0001"
 BOM = "\ufeff"
 
 
@@ -53,10 +56,12 @@ def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv`, every column as text, BOM removed."""
-    df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    df = spark.read.options(**CSV_READ_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
     renamed = [c[1:] if c.startswith(BOM) else c for c in df.columns]
     df = df.toDF(*renamed)
-    return df.select(*(columns or renamed))
+    restored = [F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+                for c in (columns or renamed)]
+    return df.select(*restored)
 
 
 def write_main_csv(df: DataFrame, path: str) -> None:
