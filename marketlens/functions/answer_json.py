@@ -120,8 +120,13 @@ def _parse_answers_udf(raw: pd.Series, error: pd.Series) -> pd.DataFrame:
     return out
 
 
+# Marked non-deterministic so the optimizer evaluates it exactly once per row: otherwise a filter
+# on its result is pushed below the projection and the parse runs twice.
+_parse_once = _parse_answers_udf.asNondeterministic()
+
+
 def parsed_answer(raw: Column | str, error: Column | str) -> Column:
     """Struct ``(reason, n_keys, answer, entries)``; ``reason`` is NULL for accepted answers."""
     raw_col = F.col(raw) if isinstance(raw, str) else raw
     error_col = F.col(error) if isinstance(error, str) else error
-    return _parse_answers_udf(raw_col, error_col)
+    return _parse_once(raw_col, error_col)

@@ -21,8 +21,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give a Python (Arrow) stage at least one task per core.
+
+    Small inputs often arrive as one file and so one partition, which would run the whole
+    Python stage in a single task; those are spread round-robin. Inputs that already have at
+    least as many partitions as cores, and streams, are left alone, so large inputs are not
+    reshuffled.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def salted_join(big: DataFrame, small: DataFrame, key: str, salt_of: str,
-                buckets: int = 32, how: str = "inner") -> DataFrame:
+                buckets: int = 16, how: str = "inner") -> DataFrame:
     """Equi-join on ``key`` with the big side spread over ``buckets`` sub-keys.
 
     A key that occurs in a large share of ``big`` (a common word in every article) would put

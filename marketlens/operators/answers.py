@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.answer_json import parsed_answer
+from marketlens.functions.skew import spread_for_python
 from marketlens.functions.labels import (
     BUSINESS_LABELS, INSIGHT_FIELDS, LIST_FIELDS, SCORE_RANGES, SECTOR_LABELS, SENTIMENT_LABELS,
 )
@@ -25,7 +26,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``reason`` is NULL for an accepted answer (a non-empty JSON object) and otherwise one of
     ``call_failed``, ``not_json``, ``empty_object`` or ``not_object``.
     """
-    parsed = responses.withColumn("_p", parsed_answer("raw", "error"))
+    parsed = spread_for_python(responses).withColumn("_p", parsed_answer("raw", "error"))
     return parsed.select("*", "_p.reason", "_p.n_keys", "_p.answer", "_p.entries").drop("_p")
 
 

@@ -102,14 +102,18 @@ ENTITY_FIELDS = ("topics", "people", "organizations", "locations", "products", "
                  "investors", "sub_sectors", "trends")
 
 
-def gazetteer_entities(docs: DataFrame, aliases: DataFrame) -> DataFrame:
-    entity = aliases.where(~F.col("field").isin("sectors", "business"))
-    return match_aliases(docs, entity)
+def gazetteer_entities(docs: DataFrame, aliases: DataFrame,
+                       matches: DataFrame | None = None) -> DataFrame:
+    """Listed entities per article (every alias field except sectors and business)."""
+    if matches is None:
+        return match_aliases(docs, aliases.where(~F.col("field").isin("sectors", "business")))
+    return matches.where(~F.col("field").isin("sectors", "business"))
 
 
-def sector_vote(docs: DataFrame, aliases: DataFrame) -> DataFrame:
+def sector_vote(docs: DataFrame, aliases: DataFrame, matches: DataFrame | None = None) -> DataFrame:
     """Sector with the most matched synonyms (ties: least name); NULL and 0 without matches."""
-    votes = match_aliases(docs, aliases.where(F.col("field") == "sectors"))
+    votes = (match_aliases(docs, aliases.where(F.col("field") == "sectors")) if matches is None
+             else matches.where(F.col("field") == "sectors"))
     best = votes.groupBy("article_id").agg(F.min_by(
         F.struct("canonical", "n_mentions"),
         F.struct(-F.col("n_mentions"), F.col("canonical"))).alias("best"))
@@ -118,9 +122,10 @@ def sector_vote(docs: DataFrame, aliases: DataFrame) -> DataFrame:
                       F.coalesce(F.col("best.n_mentions"), F.lit(0)).cast("long").alias("n_votes"))
 
 
-def business_vote(docs: DataFrame, aliases: DataFrame) -> DataFrame:
+def business_vote(docs: DataFrame, aliases: DataFrame, matches: DataFrame | None = None) -> DataFrame:
     """B2B or B2C by counted cue phrases; a tie (including none) gives NULL."""
-    cues = match_aliases(docs, aliases.where(F.col("field") == "business"))
+    cues = (match_aliases(docs, aliases.where(F.col("field") == "business")) if matches is None
+            else matches.where(F.col("field") == "business"))
     sides = cues.groupBy("article_id").agg(
         F.sum(F.when(F.col("canonical") == "B2B", F.col("n_mentions")).otherwise(0)).alias("b2b"),
         F.sum(F.when(F.col("canonical") == "B2C", F.col("n_mentions")).otherwise(0)).alias("b2c"))

@@ -1,7 +1,7 @@
 """Graph jobs as iterated DataFrame joins: connected components and weighted PageRank.
 
 Both keep the vertex state in a DataFrame and advance it with one join and one aggregation per
-step; the state is checkpointed every few steps so the lineage (and plan size) stays bounded,
+step; the state is checkpointed every step so the lineage (and plan size) stays bounded,
 and convergence is tested with a single aggregate per test.
 """
 
@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from marketlens.session import ensure_checkpoint_dir
 
-CHECKPOINT_EVERY = 5
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component, size)``: component is the least node reachable from each node.
 
@@ -38,7 +35,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             moved.select(F.col("node").alias("l"), F.col("label").alias("ll")),
             F.col("m.label") == F.col("l"), "left").select(
             F.col("m.node").alias("node"), F.least("m.label", F.coalesce("ll", "m.label")).alias("label"))
-        jumped = jumped.checkpoint() if step % CHECKPOINT_EVERY == 0 else jumped.persist()
+        jumped = jumped.checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
@@ -64,10 +61,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     out_w = und.groupBy("src").agg(F.sum("weight").alias("w_out"), F.count(F.lit(1)).alias("degree"))
     links = und.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p")) \
-        .persist()
+        .checkpoint()
     vertex = nodes.select("node").distinct().join(
         out_w.select(F.col("src").alias("node"), "degree"), "node", "left").select(
-        "node", F.coalesce("degree", F.lit(0)).cast("long").alias("degree")).persist()
+        "node", F.coalesce("degree", F.lit(0)).cast("long").alias("degree")).checkpoint()
     n = vertex.count()
     if n == 0:
         return vertex.select("node", F.lit(None).cast("double").alias("rank"), "degree")
@@ -82,10 +79,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             "node", "degree", "old",
             (F.lit((1 - damping) / n)
              + damping * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"))
-        new = new.checkpoint() if step % CHECKPOINT_EVERY == 0 else new.persist()
+        new = new.checkpoint()
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new.select("node", "degree", "rank")
         if delta is None or delta <= tol:
             break
-    links.unpersist()
     return ranks.select("node", "rank", "degree")

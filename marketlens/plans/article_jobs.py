@@ -10,6 +10,7 @@ from marketlens.operators import articles as AR
 from marketlens.operators import enrich as EN
 from marketlens.operators import sketches
 from marketlens.operators.answers import field_entry, parse_responses, accepted
+from marketlens.session import materialized
 from marketlens.sources.tables import load
 
 
@@ -99,18 +100,20 @@ def model_free_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_free_main(identity: DataFrame, lexicon: DataFrame, aliases: DataFrame) -> DataFrame:
     """Assemble the typed main table of the model-free path (one row per article)."""
-    docs = identity.select("article_id", "text")
+    docs = materialized(identity.select("article_id", "text"))
+    # One alias match over the whole dictionary serves entities, sector and business votes.
+    matches = materialized(EN.match_aliases(docs, aliases))
     kw = EN.top_keywords(docs).groupBy("article_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "term"))), lambda x: x["term"])
         .alias("keywords"))
     sent = EN.lexicon_sentiment(docs, lexicon).select(
         "article_id", F.col("score").alias("sentiment_score"),
         F.col("percentage").alias("sentiment_percentage"), F.col("label").alias("sentiment_analysis"))
-    ents = EN.gazetteer_entities(docs, aliases).groupBy("article_id").agg(*[
+    ents = EN.gazetteer_entities(docs, aliases, matches).groupBy("article_id").agg(*[
         F.array_sort(F.collect_set(F.when(F.col("field") == f, F.col("canonical")))).alias(f)
         for f in EN.ENTITY_FIELDS])
-    sector = EN.sector_vote(docs, aliases).select("article_id", F.col("sector").alias("sectors"))
-    business = EN.business_vote(docs, aliases).select("article_id", "business")
+    sector = EN.sector_vote(docs, aliases, matches).select("article_id", F.col("sector").alias("sectors"))
+    business = EN.business_vote(docs, aliases, matches).select("article_id", "business")
     u = F.col("url")
     from marketlens.functions.urls import url_pub_date, url_source
     base = identity.select(

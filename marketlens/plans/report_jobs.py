@@ -9,6 +9,7 @@ from marketlens.operators import graphs as G
 from marketlens.operators import reports as R
 from marketlens.operators.answers import current_answers as pick_current
 from marketlens.plans.answer_jobs import current_answers, typed_answers
+from marketlens.session import materialized
 
 
 def market_gaps_by_sector(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -50,7 +51,7 @@ def approx_daily_distinct_organizations(spark: SparkSession, folder: str) -> Dat
 
 def investor_network_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of investors linked through co-investments (transitively)."""
-    current = pick_current(typed_answers(spark, folder)).persist()
+    current = materialized(pick_current(typed_answers(spark, folder)))
     nodes = current.select(F.explode("investors").alias("node")).distinct()
     pairs = R.article_pairs(current, "investors", "src", "dst").select("src", "dst").distinct()
     comps = G.connected_components(nodes, pairs)
@@ -59,7 +60,7 @@ def investor_network_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def organization_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of organizations in the article co-mention network."""
-    current = pick_current(typed_answers(spark, folder)).persist()
+    current = materialized(pick_current(typed_answers(spark, folder)))
     nodes = current.select(F.explode("organizations").alias("node")).distinct()
     edges = R.article_pairs(current, "organizations", "src", "dst").groupBy("src", "dst").agg(
         F.count_distinct("article_id").cast("double").alias("weight"))
@@ -74,12 +75,12 @@ def keyword_cooccurrence_components(spark: SparkSession, folder: str, k: int = 3
     from marketlens.operators.enrich import top_keywords
     from marketlens.sources.tables import load
     docs = article_identity(load(spark, folder, "scraped_articles")).select("article_id", "text")
-    kw = top_keywords(docs, k).persist()
+    kw = materialized(top_keywords(docs, k))
     a, b = kw.alias("a"), kw.alias("b")
     links = a.join(b, (F.col("a.article_id") == F.col("b.article_id"))
                    & (F.col("a.term") < F.col("b.term"))).groupBy(
         F.col("a.term").alias("src"), F.col("b.term").alias("dst")).agg(
-        F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_support).select("src", "dst").persist()
+        F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_support).select("src", "dst").transform(materialized)
     nodes = links.select(F.col("src").alias("node")).unionByName(
         links.select(F.col("dst").alias("node"))).distinct()
     comps = G.connected_components(nodes, links)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.session import materialized
+
 ARTICLE_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("category", T.StringType()),
     T.StructField("date_extracted", T.StringType()), T.StructField("title", T.StringType()),
@@ -29,7 +31,8 @@ def read_articles_json(spark: SparkSession, path: str,
     full = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
     raw = (spark.read.schema(full).option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", _CORRUPT).json(path)
-           .withColumn("file", F.input_file_name())).persist()
+           .withColumn("file", F.input_file_name()))
+    raw = materialized(raw)
     articles = raw.where(F.col(_CORRUPT).isNull()).select(*[f.name for f in schema.fields])
     quarantine = raw.where(F.col(_CORRUPT).isNotNull()).select(
         "file", F.col(_CORRUPT).alias("line"), F.lit("malformed_json").alias("reason"))
