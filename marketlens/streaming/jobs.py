@@ -58,13 +58,14 @@ def ingest_article_pages(spark: SparkSession, source: str, sink: str, checkpoint
                          files_per_batch: int = 1) -> DataFrame:
     """Parse article page files as they arrive into a Parquet table, one row per good fetch.
 
-    A repeated fetch is dropped by streaming de-duplication on ``fetch_id`` (state kept in the
-    checkpoint), so a copy arriving in a later file is never written twice; no watermark is
+    Pages are parsed where they arrive; a repeated fetch is then dropped by streaming
+    de-duplication on ``fetch_id`` of the parsed rows (state kept in the checkpoint, no HTML in
+    it), so a copy arriving in a later file is never written twice; no watermark is
     used, so rows out of time order are never dropped. Returns the sink table.
     """
     pages = _source(spark, source, ARTICLE_PAGE_SCHEMA, files_per_batch).where(
-        F.col("status") == 200).dropDuplicates(["fetch_id"])
-    parsed = parse_article_pages(pages, keep=("url", "fetched_at"))
+        F.col("status") == 200)
+    parsed = parse_article_pages(pages, keep=("url", "fetched_at")).dropDuplicates(["fetch_id"])
     _run(parsed.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .option("path", sink).outputMode("append"))
     return spark.read.parquet(sink)
@@ -74,15 +75,15 @@ def discover_links(spark: SparkSession, source: str, store: str, checkpoint: str
                    files_per_batch: int = 1) -> DataFrame:
     """Article links seen on listing fetches: first sighting and number of sightings per link.
 
-    Repeated fetches are dropped by streaming de-duplication; the per-link aggregate is kept in
+    Pages are parsed where they arrive and repeated fetches are dropped by streaming
+    de-duplication of their cards (no HTML in the state or the shuffle); the per-link aggregate is kept in
     state and each micro-batch's changed links replace their rows in a keyed store, so late
     fetches still lower ``first_seen`` and raise the count.
     """
-    pages = _source(spark, source, LISTING_PAGE_SCHEMA, files_per_batch).dropDuplicates(["fetch_id"])
-    parsed = pages.where(F.col("status") == 200).select(
-        "fetch_id", "crawl_id", "seed_id", "url", "status", "fetched_at", "html")
-    cards = parsed.mapInPandas(_cards_with_meta(), "fetch_id bigint, fetched_at timestamp, "
-                               "link string")
+    pages = _source(spark, source, LISTING_PAGE_SCHEMA, files_per_batch).where(F.col("status") == 200)
+    cards = pages.select("fetch_id", "url", "fetched_at", "html").mapInPandas(
+        _cards_with_meta(), "fetch_id bigint, card_pos int, fetched_at timestamp, link string") \
+        .dropDuplicates(["fetch_id", "card_pos"])
     agg = cards.where(F.col("link").isNotNull()).groupBy("link").agg(
         F.min(F.struct("fetched_at", "fetch_id")).alias("first"),
         F.count(F.lit(1)).alias("n_sightings"))
@@ -101,9 +102,9 @@ def _cards_with_meta():
         for pdf in batches:
             parsed = next(_listing_rows(iter([pdf[["fetch_id", "url", "html"]]]), LISTING_SELECTORS))
             times = dict(zip(pdf["fetch_id"], pdf["fetched_at"]))
-            rows = [(fid, times[fid], card["link"]) for fid, cards in
+            rows = [(fid, card["card_pos"], times[fid], card["link"]) for fid, cards in
                     zip(parsed["fetch_id"], parsed["cards"]) for card in cards]
-            yield pd.DataFrame(rows, columns=["fetch_id", "fetched_at", "link"])
+            yield pd.DataFrame(rows, columns=["fetch_id", "card_pos", "fetched_at", "link"])
     return run
 
 
