@@ -1,8 +1,8 @@
 """Graph jobs as iterated DataFrame joins: connected components and weighted PageRank.
 
-Both keep the vertex state in a DataFrame and advance it with one join and one aggregation per
-step; the state is checkpointed every step so the lineage (and plan size) stays bounded,
-and convergence is tested with a single aggregate per test.
+Both keep the vertex state in a DataFrame and advance it with joins and aggregations, several
+steps per Spark job; the state is checkpointed after each batch so the lineage (and plan size)
+stays bounded, and convergence is tested once per batch.
 """
 
 from __future__ import annotations
@@ -12,33 +12,39 @@ from pyspark.sql import functions as F
 
 from marketlens.session import ensure_checkpoint_dir
 
+STEPS_PER_CHECK = 10
+
+
+def _propagate(labels: DataFrame, both: DataFrame) -> DataFrame:
+    """One step: take the least label among self and neighbours, then jump to label's label."""
+    offers = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
+        F.col("dst").alias("node")).agg(F.min("label").alias("offer"))
+    moved = labels.join(offers, "node", "left").select(
+        "node", F.least("label", F.coalesce("offer", "label")).alias("label"))
+    return moved.alias("m").join(
+        moved.select(F.col("node").alias("l"), F.col("label").alias("ll")),
+        F.col("m.label") == F.col("l"), "left").select(
+        F.col("m.node").alias("node"), F.least("m.label", F.coalesce("ll", "m.label")).alias("label"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component, size)``: component is the least node reachable from each node.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` (direction ignored).
     Each step every node takes the least label among itself and its neighbours, then jumps to
-    its label's label, which halves long paths; it stops when no label changes.
+    its label's label, which halves long paths. A step reads its input twice, so each step's
+    labels are checkpointed (keeping plans linear); the run ends when a step changed no label.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     edges = edges.select("src", "dst").checkpoint()
     both = edges.unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    step = 0
     while True:
-        step += 1
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")).agg(F.min("label").alias("offer"))
-        moved = labels.join(offers, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        jumped = moved.alias("m").join(
-            moved.select(F.col("node").alias("l"), F.col("label").alias("ll")),
-            F.col("m.label") == F.col("l"), "left").select(
-            F.col("m.node").alias("node"), F.least("m.label", F.coalesce("ll", "m.label")).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        nxt = _propagate(labels, both).join(labels.withColumnRenamed("label", "old"), "node") \
+            .checkpoint()
+        changed = nxt.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = nxt.select("node", "label")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
@@ -46,42 +52,54 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_steps: int = 1000) -> DataFrame:
+             max_steps: int = 2000, steps_per_check: int = STEPS_PER_CHECK) -> DataFrame:
     """Stationary weighted PageRank on an undirected graph.
 
-    ``edges`` holds ``(src, dst, weight)`` once per unordered pair. Rank of a node without links
-    is spread evenly over all nodes each step. Steps run until no rank moves by more than
-    ``tol``; ranks sum to 1. Returns ``(node, rank, degree)``.
+    ``edges`` holds ``(src, dst, weight)`` once per unordered pair; rank held by a node without
+    links is spread evenly over all nodes. The stationary vector is ``r = c·x`` with
+    ``x = 1 + damping·Pᵀx`` (``P`` the link-transition matrix) and ``c`` fixed by ``sum(r) = 1``,
+    so each step is one join and one aggregation with no global term; isolated nodes keep
+    ``x = 1``. Steps run in batches per Spark job; after each batch the ranks are checkpointed
+    and the run ends once no rank moved by more than ``tol`` in the batch's last step.
+    Returns ``(node, rank, degree)``.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.select("src", "dst", "weight").checkpoint()
-    nodes = nodes.select("node").checkpoint()
     und = edges.unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     out_w = und.groupBy("src").agg(F.sum("weight").alias("w_out"), F.count(F.lit(1)).alias("degree"))
-    links = und.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p")) \
-        .checkpoint()
+    links = und.join(out_w, "src").select(
+        "src", "dst", (F.col("weight") / F.col("w_out")).alias("p")).checkpoint()
     vertex = nodes.select("node").distinct().join(
         out_w.select(F.col("src").alias("node"), "degree"), "node", "left").select(
         "node", F.coalesce("degree", F.lit(0)).cast("long").alias("degree")).checkpoint()
-    n = vertex.count()
+    counts = vertex.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("degree") == 0)
+                        .alias("isolated")).first()
+    n, isolated = counts["n"], counts["isolated"]
     if n == 0:
         return vertex.select("node", F.lit(None).cast("double").alias("rank"), "degree")
-    ranks = vertex.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    for step in range(1, max_steps + 1):
-        dangling = ranks.where(F.col("degree") == 0).agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        contrib = links.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
-            F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-        new = ranks.select("node", "degree", F.col("rank").alias("old")).join(
-            contrib, "node", "left").select(
-            "node", "degree", "old",
-            (F.lit((1 - damping) / n)
-             + damping * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"))
-        new = new.checkpoint()
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = new.select("node", "degree", "rank")
-        if delta is None or delta <= tol:
+
+    def step(x: DataFrame) -> DataFrame:
+        inflow = links.join(x.withColumnRenamed("node", "src"), "src").groupBy(
+            F.col("dst").alias("node")).agg(F.sum(F.col("x") * F.col("p")).alias("inflow"))
+        return inflow.select("node", (F.lit(1.0) + damping * F.col("inflow")).alias("x"))
+
+    x = vertex.where(F.col("degree") > 0).select("node", F.lit(1.0).alias("x")).checkpoint()
+    done = 0
+    while done < max_steps:
+        for _ in range(steps_per_check - 1):
+            x = step(x)
+        before = x
+        x = step(before).join(before.withColumnRenamed("x", "x_old"), "node").checkpoint()
+        done += steps_per_check
+        stats = x.agg(F.sum("x").alias("s"), F.sum("x_old").alias("s_old")).first()
+        total, total_old = (stats["s"] or 0.0) + isolated, (stats["s_old"] or 0.0) + isolated
+        delta = x.agg(F.max(F.abs(F.col("x") / total - F.col("x_old") / total_old))).first()[0]
+        delta = max(delta or 0.0, abs(1.0 / total - 1.0 / total_old))
+        x = x.select("node", "x")
+        if delta <= tol:
             break
-    return ranks.select("node", "rank", "degree")
+    ranked = vertex.join(x, "node", "left").select(
+        "node", (F.coalesce("x", F.lit(1.0)) / F.lit(total)).alias("rank"), "degree")
+    return ranked
