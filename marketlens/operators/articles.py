@@ -107,7 +107,7 @@ def prompt_texts(identity: DataFrame, template: str = DEFAULT_TEMPLATE,
     return identity.select("article_id", "url", prompt.alias("prompt"))
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# The same results in DuckDB SQL (tables as views under their names), an independent check.
 
 CONTENT_SELECTION_SQL = """
 SELECT url, category, title, author, coalesce(nullif(content, ''), nullif(body, '')) AS text

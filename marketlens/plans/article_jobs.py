@@ -209,7 +209,7 @@ def model_only_fields(spark: SparkSession, folder: str, model_factory=None,
     return typed.select("article_id", *fields)
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# The same results in DuckDB SQL (tables as views under their names), an independent check.
 
 CATEGORY_OVERLAP_SQL = """
 WITH p AS (SELECT DISTINCT url, category FROM scraped_articles)

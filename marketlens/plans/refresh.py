@@ -1,6 +1,6 @@
 """The extraction job and the scheduled end-to-end refresh.
 
-Stages pass data through stored tables, never through the driver: crawl output, stored model
+Stages pass data through stored tables, never through the Spark driver: crawl output, stored model
 answers, the flat CSV export, the bridge CSVs and the published tables all live under one
 output folder, so a failed stage leaves every earlier output in place.
 """

@@ -20,6 +20,7 @@ def responses(spark, rows):
 
 
 def test_accept_and_reject_reasons(spark):
+    # Made-up model answers, including deliberately broken JSON.
     df = responses(spark, [
         ("u1", '```json\n{"a": 1}\n```', None),   # fenced object
         ("u2", "{bad", None),

@@ -67,7 +67,10 @@ def test_json_ingest_quarantines_bad_lines(spark, scratch, sf001):
     good, bad = read_articles_json(spark, f"{scratch}/ok")
     assert bad.count() == 0
     assert sorted(map(repr, good.collect())) == sorted(map(repr, scraped.select(*good.columns).collect()))
-    spark.createDataFrame([('{"url": "x", "cat',), ("not json",)], "value string").write.text(f"{scratch}/ok/bad")
+    # Made-up damaged lines: one cut short, one not JSON.
+    spark.createDataFrame([('{"url": "x", "cat',), ("not json",)], "value string").write.text(f"{scratch}/bad")
+    good2, bad2 = read_articles_json(spark, f"{scratch}/bad")
+    assert good2.count() == 0 and bad2.count() == 2
     with pytest.raises(Exception):
         read_articles_json(spark, f"{scratch}/missing")[0].count()
 
