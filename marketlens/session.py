@@ -67,3 +67,19 @@ def materialized(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def bucketed(df, key: str, name: str):
+    """Write ``df`` once, bucketed by ``key``, as an external table on shared storage.
+
+    Iterative jobs join the same large table with a changing vertex state every step; read
+    back from buckets of ``spark.sql.shuffle.partitions``, that table keeps its hash layout,
+    so a step shuffles only the state and the step's partial sums, never the table. Returns
+    ``(frame, table_name)``; the caller drops the table (its files stay in the scratch folder).
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}_{uuid.uuid4().hex[:12]}"
+    df.write.option("path", scratch_path(spark, name)).bucketBy(buckets, key).sortBy(key) \
+        .saveAsTable(table)
+    return spark.table(table), table

@@ -38,6 +38,35 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[n] - rank[n]) < 1e-8
 
 
+def test_pagerank_matches_direct_solve_on_random_graph(spark):
+    import numpy as np
+    rng = np.random.default_rng(7)
+    nodes = [f"n{i}" for i in range(60)]
+    pairs = {}
+    for _ in range(150):
+        a, b = sorted(rng.choice(40, 2, replace=False))   # n40..n59 stay isolated
+        pairs[(nodes[a], nodes[b])] = float(rng.integers(1, 6))
+    for i in range(1, 40, 3):                              # a hub linked to every third node
+        pairs[("n0", nodes[i])] = 9.0
+    got = {r.node: r.rank for r in G.pagerank(
+        spark.createDataFrame([(n,) for n in nodes], "node string"),
+        spark.createDataFrame([(a, b, w) for (a, b), w in pairs.items()],
+                              "src string, dst string, weight double")).collect()}
+    n = len(nodes)
+    idx = {v: i for i, v in enumerate(nodes)}
+    w = np.zeros((n, n))
+    for (a, b), x in pairs.items():
+        w[idx[a], idx[b]] = w[idx[b], idx[a]] = x
+    out = w.sum(axis=1)
+    trans = np.divide(w, out[:, None], out=np.zeros_like(w), where=out[:, None] > 0)
+    # rank = 0.15/N + 0.85 * (trans^T rank + isolated mass / N), with ranks summing to 1.
+    m = 0.85 * (trans.T + np.outer(np.ones(n), out == 0) / n)
+    rank = np.linalg.solve(np.eye(n) - m, np.full(n, 0.15 / n))
+    assert abs(sum(got.values()) - 1) < 1e-9
+    for v in nodes:
+        assert abs(got[v] - rank[idx[v]]) < 1e-9
+
+
 def test_current_reports_follow_definitions(spark, sf001):
     current = answer_jobs.current_answers(spark, sf001).collect()
     latest = {r.url: r.response_id for r in answer_jobs.latest_answer_per_article(spark, sf001).collect()}
