@@ -14,8 +14,12 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Scratch folders of this process, for ``remove_scratch``.
+_made: list[str] = []
+
 
 def build_session(app_name: str = "marketlens", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -31,15 +35,15 @@ def build_session(app_name: str = "marketlens", master: str | None = None,
 def shared_root(spark: SparkSession) -> str:
     """Folder on shared storage for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one; otherwise a folder under the
-    warehouse directory, which is shared storage on a cluster.
+    That is the folder ``spark.checkpoint.dir`` names. A session with a local master may do
+    without the setting and then uses its warehouse folder; on a cluster, where executors could
+    not read a folder of the driver's machine, its absence is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_marketlens_checkpoints"
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_marketlens_checkpoints"
     return root.rstrip("/")
 
 
@@ -55,8 +59,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder on shared storage for one run of one job."""
-    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder on shared storage for one run of one job; see ``remove_scratch``."""
+    path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _made.append(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession) -> int:
+    """Delete the scratch folders that this process has made, once their results are used."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    removed = 0
+    while _made:
+        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
+        removed += bool(path.getFileSystem(conf).delete(path, True))
+    return removed
+
+
+def stored(df, name: str):
+    """Write ``df`` once as a Parquet table in a scratch folder and return a frame reading it.
+
+    Cuts the lineage, survives lost executors, lets later steps read only the columns they
+    need, and tells Spark the true size, so that it broadcasts only what is small enough.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialized(df):
