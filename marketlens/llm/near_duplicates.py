@@ -6,9 +6,10 @@ its estimate varies less than plain MinHash; a text stops as soon as no later st
 slot. Documents that share a band of slots are candidates, every link is checked on full sets,
 and linked documents form groups.
 
-Large groups never give all their pairs. Equal sets are first put together. A bucket then
-compares all its members with a few pivots; only members still outside the group that most of
-the bucket belongs to serve as further pivots, until none is left.
+Large groups never give all their pairs. Equal sets are first put together. Each bucket then
+compares its members with the one that shares most bands with others, which is mostly the text that
+the rest were copied from. Only members still outside the group that most of the bucket belongs to
+are compared with more, until none is left.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from marketlens.session import stored
 
 # 32 bands of 4 slots: a pair of similarity 0.8 shares no band with probability 5e-8.
 BANDS, ROWS = 32, 4
-# Pivots that a bucket takes in one round.
-PIVOTS = 32
+# Members outside a bucket's main group that one round compares with the others.
+PIVOTS = 256
 _STEP_BITS, _VALUE_BITS = np.uint64(24), np.uint64(40)
 
 
@@ -137,23 +138,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5,
         .where("doc_id > node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     links = stored(copies.distinct(), "copy_links")
     buckets = classes.select("node", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")) \
-        .where("least < most")
+    shared = buckets.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     buckets = stored(buckets.join(shared, "band"), "shared_bands")
-    pairs = buckets.where("node > least").select(F.col("node").alias("a"), F.col("least").alias("b"))
-    tested = None
+    scores = buckets.groupBy("node").agg(F.sum("members").alias("score"))
+    central = buckets.join(scores, "node").groupBy("band").agg(F.max(F.struct("score", "node")).alias("top"))
+    pairs = buckets.join(central.select("band", F.col("top.node").alias("pivot")), "band").where("node <> pivot") \
+        .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct()
+    buckets = buckets.select("band", "node")
     while True:
-        pairs = pairs.distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "candidate_pairs")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = links.unionByName(_linked(texts, pairs, shingle_words, percent))
-        groups = connected_components(links)
+        found = _linked(texts, stored(pairs, "candidate_pairs"), shingle_words, percent)
+        groups = stored(connected_components(links.unionByName(found)), "groups")
+        links = groups.where("node <> component").toDF("a", "b")
         buckets = stored(_unsettled(buckets.select("band", "node"), groups), "open_bands")
         if buckets.isEmpty():
             break
-        pairs, buckets = _pivot_pairs(buckets)
+        pairs, buckets = _pivot_pairs(buckets, classes.select("node", "bands"))
     return signed.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
         (F.coalesce("component", "doc_id").eqNullSafe(F.col("doc_id"))).alias("kept"))
@@ -192,11 +191,12 @@ def _unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     return now.join(several, "band", "left_semi")
 
 
-def _pivot_pairs(buckets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _pivot_pairs(buckets: DataFrame, bands: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs of each bucket's next pivots with its other groups; the buckets without pivots.
 
     Pivots come from outside the bucket's largest group. Once compared with all others, a pivot
-    leaves its bucket, so every pair of members from different groups is met in some round.
+    leaves its bucket, so every pair of members from different groups is met in some round. A pair
+    that shares several bands is taken in the first of them.
     """
     sizes = buckets.groupBy("band", "component").count()
     largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
@@ -204,7 +204,10 @@ def _pivot_pairs(buckets: DataFrame) -> tuple[DataFrame, DataFrame]:
     turn = Window.partitionBy("band").orderBy("node")
     pivots = stored(outside.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= PIVOTS)
                     .select("band", F.col("node").alias("pivot"), F.col("component").alias("own")), "pivots")
-    pairs = buckets.join(pivots, "band").where("component <> own") \
-        .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b"))
+    members = buckets.join(bands, "node")
+    asked = pivots.join(bands.toDF("pivot", "pivot_bands"), "pivot")
+    first = F.get(F.array_intersect("bands", "pivot_bands"), F.lit(0))
+    meets = (members["band"] == asked["band"]) & (F.col("component") != F.col("own")) & (first == members["band"])
+    pairs = members.join(asked, meets).select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b"))
     rest = buckets.join(pivots.select("band", F.col("pivot").alias("node")), ["band", "node"], "left_anti")
-    return pairs, rest
+    return pairs.distinct(), rest
