@@ -6,10 +6,10 @@ its estimate varies less than plain MinHash; a text stops as soon as no later st
 slot. Documents that share a band of slots are candidates, every link is checked on full sets,
 and linked documents form groups.
 
-Large groups never give all their pairs. Equal sets are first put together. Each bucket then
-compares its members with the one that shares most bands with others, which is mostly the text that
-the rest were copied from. Only members still outside the group that most of the bucket belongs to
-are compared with more, until none is left.
+Large groups never give rows for all their pairs. Equal sets are first put together. Each bucket
+has a centre, the member that shares most bands with others, which is mostly the text that the rest
+were copied from; all members are compared with it. Only members that this leaves outside the main
+group around their centre are compared with the others there, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from marketlens.llm.components import connected_components
 from marketlens.llm.text_arrays import chunks, mix, text_shingles
@@ -28,8 +28,8 @@ from marketlens.session import stored
 
 # 32 bands of 4 slots: a pair of similarity 0.8 shares no band with probability 5e-8.
 BANDS, ROWS = 32, 4
-# Members outside a bucket's main group that one round compares with the others.
-PIVOTS = 256
+# Shingles on one side of a block of comparisons.
+BLOCK = 250_000
 _STEP_BITS, _VALUE_BITS = np.uint64(24), np.uint64(40)
 
 
@@ -136,23 +136,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5,
         F.count("*").alias("copies")), "text_classes")
     copies = able.join(classes.where("copies > 1").select(*mark, "node"), mark) \
         .where("doc_id > node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    links = stored(copies.distinct(), "copy_links")
+    links = copies.distinct()
     buckets = classes.select("node", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     buckets = stored(buckets.join(shared, "band"), "shared_bands")
     scores = buckets.groupBy("node").agg(F.sum("members").alias("score"))
     central = buckets.join(scores, "node").groupBy("band").agg(F.max(F.struct("score", "node")).alias("top"))
-    pairs = buckets.join(central.select("band", F.col("top.node").alias("pivot")), "band").where("node <> pivot") \
-        .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct()
-    buckets = buckets.select("band", "node")
-    while True:
-        found = _linked(texts, stored(pairs, "candidate_pairs"), shingle_words, percent)
-        groups = stored(connected_components(links.unionByName(found)), "groups")
-        links = groups.where("node <> component").toDF("a", "b")
-        buckets = stored(_unsettled(buckets.select("band", "node"), groups), "open_bands")
-        if buckets.isEmpty():
-            break
-        pairs, buckets = _pivot_pairs(buckets, classes.select("node", "bands"))
+    around = stored(buckets.join(central.select("band", F.col("top.node").alias("centre")), "band")
+                    .where("node <> centre").select("node", "centre").distinct(), "centres")
+    found = _linked(texts, around.toDF("a", "b"), shingle_words, percent)
+    groups = stored(connected_components(links.unionByName(found)), "groups")
+    found = _compare_outsiders(texts, around.join(classes.select("node", "n_shingles"), "node"), groups,
+                               shingle_words, percent)
+    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found))
     return signed.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
         (F.coalesce("component", "doc_id").eqNullSafe(F.col("doc_id"))).alias("kept"))
@@ -182,32 +178,52 @@ def _linked(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> Data
     return stored(found.distinct(), "links")
 
 
-def _unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of the buckets that still hold several groups, with their present group."""
-    now = buckets.join(groups, "node", "left") \
-        .withColumn("component", F.coalesce("component", "node"))
-    several = now.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low < high").select("band")
-    return now.join(several, "band", "left_semi")
-
-
-def _pivot_pairs(buckets: DataFrame, bands: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs of each bucket's next pivots with its other groups; the buckets without pivots.
+def _compare_outsiders(texts: DataFrame, around: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between members of one centre (``node``, ``centre``, ``n_shingles``) from different groups.
 
-    Pivots come from outside the bucket's largest group. Once compared with all others, a pivot
-    leaves its bucket, so every pair of members from different groups is met in some round. A pair
-    that shares several bands is taken in the first of them.
+    Members outside a centre's largest group meet all its members. Both sides are dealt into blocks
+    of about ``BLOCK`` shingles, and each pair of blocks is compared on its own.
     """
-    sizes = buckets.groupBy("band", "component").count()
-    largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    outside = buckets.join(largest, "band").where("component <> main")
-    turn = Window.partitionBy("band").orderBy("node")
-    pivots = stored(outside.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= PIVOTS)
-                    .select("band", F.col("node").alias("pivot"), F.col("component").alias("own")), "pivots")
-    members = buckets.join(bands, "node")
-    asked = pivots.join(bands.toDF("pivot", "pivot_bands"), "pivot")
-    first = F.get(F.array_intersect("bands", "pivot_bands"), F.lit(0))
-    meets = (members["band"] == asked["band"]) & (F.col("component") != F.col("own")) & (first == members["band"])
-    pairs = members.join(asked, meets).select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b"))
-    rest = buckets.join(pivots.select("band", F.col("pivot").alias("node")), ["band", "node"], "left_anti")
-    return pairs.distinct(), rest
+    now = stored(around.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "members")
+    parts = now.groupBy("centre", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles")) \
+        .groupBy("centre").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups"),
+                               F.sum("shingles").alias("all"), F.max(F.struct("n", "component", "shingles")).alias("top")) \
+        .where("groups > 1") \
+        .select("centre", "main", F.ceil(F.col("all") / BLOCK).cast("int").alias("rows"),
+                F.ceil((F.col("all") - F.col("top.shingles")) / BLOCK).cast("int").alias("columns"))
+    open_ = now.join(stored(parts, "open_centres"), "centre")
+
+    def side(outer: bool, own: str, other: str) -> DataFrame:
+        members = open_.where("component <> main") if outer else open_
+        return members.select("centre", "node", "component", F.lit(outer).alias("outer"),
+                              F.pmod(F.xxhash64("node"), F.greatest(own, F.lit(1))).cast("int").alias(own),
+                              F.explode(F.sequence(F.lit(0), F.greatest(F.col(other) - 1, F.lit(0)))).alias(other))
+    both = side(True, "columns", "rows").unionByName(side(False, "rows", "columns"))
+    used = texts.join(stored(open_.select(F.col("node").alias("doc_id")).distinct(), "open_nodes"), "doc_id", "left_semi")
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        outer = block["outer"].to_numpy()
+        names, group = block["node"].to_numpy(), block["component"].to_numpy()
+        found, owner = text_shingles(pa.array(block["text"], pa.string()), size)
+        counts = np.bincount(owner, minlength=len(block))
+        known, which, times = np.unique(found, return_inverse=True, return_counts=True)
+        common = np.cumsum(times > 1) - 1
+        shared = times[which] > 1
+        owner, column = owner[shared], common[which[shared]]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        inside = np.zeros((int(outer.sum()), int((~outer).sum())), np.float32)
+        place = np.where(outer, np.cumsum(outer), np.cumsum(~outer)) - 1
+        for start in range(0, int(common[-1]) + 1 if len(common) else 0, 2048):
+            a, b = np.searchsorted(column, [start, start + 2048])
+            table = np.zeros((len(block), 2048), np.float32)
+            table[owner[a:b], column[a:b] - start] = 1
+            inside += table[outer] @ table[~outer].T
+        union = counts[outer][:, None] + counts[~outer] - inside
+        linked = (100 * inside >= percent * union) & (group[outer][:, None] != group[~outer]) & (inside > 0)
+        left, right = np.nonzero(linked)
+        links = pd.DataFrame({"a": names[outer][left], "b": names[~outer][right], "group": group[~outer][right]})
+        return links.drop_duplicates(["a", "group"])[["a", "b"]]  # one link to a group is enough
+
+    return stored(both.join(used.withColumnRenamed("doc_id", "node"), "node")
+                  .groupBy("centre", "rows", "columns").applyInPandas(compare, "a long, b long"), "more_links")
