@@ -57,22 +57,34 @@ def _json_type(value) -> str:
     return "object"
 
 
-def compact(value) -> str:
-    """Compact JSON text with numbers written exactly as they appeared."""
-    if value is None:
-        return "null"
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
+def valid_text(text: str) -> str:
+    """``text`` with half surrogate pairs (a cut-off emoji) replaced, so that it has UTF-8 bytes."""
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def _scalar(value) -> str:
     if isinstance(value, _Number):
         return str.__str__(value)
-    if isinstance(value, str):
-        return json.dumps(value, ensure_ascii=False)
-    if isinstance(value, list):
-        return "[" + ",".join(compact(v) for v in value) + "]"
-    return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + compact(v)
-                          for k, v in value.items()) + "}"
+    return json.dumps(value, ensure_ascii=False)
+
+
+def compact(value) -> str:
+    """Compact JSON text with numbers written exactly as they appeared, however deep the nesting."""
+    out, todo = [], [(False, value)]
+    while todo:
+        is_text, item = todo.pop()
+        if is_text or not isinstance(item, (list, dict)):
+            out.append(item if is_text else _scalar(item))
+            continue
+        parts = [(True, "[" if isinstance(item, list) else "{")]
+        for n, part in enumerate(item):
+            lead = "," if n else ""
+            if isinstance(item, dict):
+                parts += [(True, lead + _scalar(part) + ":"), (False, item[part])]
+            else:
+                parts += [(True, lead), (False, part)]
+        todo += reversed([*parts, (True, "]" if isinstance(item, list) else "}")])
+    return valid_text("".join(out))
 
 
 def as_text(value) -> str | None:
@@ -80,7 +92,7 @@ def as_text(value) -> str | None:
     if value is None:
         return None
     if isinstance(value, str) and not isinstance(value, _Number):
-        return str(value)
+        return valid_text(str(value))
     return compact(value)
 
 
@@ -106,7 +118,7 @@ def parse_answer(raw: str | None, error: str | None) -> dict:
     entries = []
     for key, item in value.items():
         items = [as_text(v) for v in item] if isinstance(item, list) else None
-        entries.append({"key": key, "type": _json_type(item), "text": as_text(item),
+        entries.append({"key": valid_text(key), "type": _json_type(item), "text": as_text(item),
                         "items": items})
     return {"reason": None, "n_keys": len(value), "answer": compact(value), "entries": entries}
 

@@ -5,38 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dictionary (in rows) that is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger tables are joined by shuffle.
-
-    Only used for dictionaries (lexicons, alias lists) whose size does not grow with the data,
-    so the count is cheap; the check keeps an unexpectedly large dictionary from being
-    broadcast to every executor.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give a Python (Arrow) stage at least one task per core.
-
-    Small inputs often arrive as one file and so one partition, which would run the whole
-    Python stage in a single task; those are spread round-robin. Inputs that already have at
-    least as many partitions as cores, and streams, are left alone, so large inputs are not
-    reshuffled.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def salted_join(big: DataFrame, small: DataFrame, key: str, salt_of: str,
                 buckets: int = 16, how: str = "inner") -> DataFrame:
     """Equi-join on ``key`` with the big side spread over ``buckets`` sub-keys.

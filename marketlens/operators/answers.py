@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.answer_json import parsed_answer
-from marketlens.functions.skew import spread_for_python
 from marketlens.functions.labels import (
     BUSINESS_LABELS, INSIGHT_FIELDS, LIST_FIELDS, SCORE_RANGES, SECTOR_LABELS, SENTIMENT_LABELS,
 )
@@ -26,7 +25,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``reason`` is NULL for an accepted answer (a non-empty JSON object) and otherwise one of
     ``call_failed``, ``not_json``, ``empty_object`` or ``not_object``.
     """
-    parsed = spread_for_python(responses).withColumn("_p", parsed_answer("raw", "error"))
+    parsed = responses.withColumn("_p", parsed_answer("raw", "error"))
     return parsed.select("*", "_p.reason", "_p.n_keys", "_p.answer", "_p.entries").drop("_p")
 
 
@@ -114,8 +113,12 @@ def _list_sql(e: str, sep: str) -> tuple[str, str]:
     return value, failed
 
 
+# Number text; Spark's own cast would also take a type suffix such as 5d.
+_NUMBER_SQL = r"r'^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$'"
+
+
 def _score_sql(e: str, lo: float, hi: float) -> tuple[str, str]:
-    num = f"(CASE WHEN {e}.type IN ('number', 'string') THEN try_cast({e}.text AS DOUBLE) END)"
+    num = f"(CASE WHEN {e}.type IN ('number', 'string') AND {e}.text RLIKE {_NUMBER_SQL} THEN try_cast({e}.text AS DOUBLE) END)"
     ok = f"coalesce({num} IS NOT NULL AND NOT isnan({num}) AND {num} BETWEEN {lo} AND {hi}, false)"
     return (f"CASE WHEN NOT {_missing_sql(e)} AND {ok} THEN {num} END",
             f"(NOT {_missing_sql(e)} AND NOT {ok})")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.skew import broadcast_if_small, salted_join
+from marketlens.functions.skew import salted_join
 from marketlens.functions.text import LETTER_PATTERN, py_strip, words
 
 
@@ -44,7 +44,7 @@ def normalize_lexicon(lexicon: DataFrame) -> DataFrame:
 
 def lexicon_sentiment(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Mean lexicon weight over word hits, its intensity and a three-way label."""
-    lex = broadcast_if_small(normalize_lexicon(lexicon))
+    lex = normalize_lexicon(lexicon)
     hits = docs.select("article_id", F.explode(words(F.col("text"))).alias("term")) \
         .join(lex, "term").groupBy("article_id").agg(
             F.avg("weight").alias("score"), F.count(F.lit(1)).alias("n_hits"))
@@ -94,7 +94,7 @@ def match_aliases(docs: DataFrame, aliases: DataFrame) -> DataFrame:
              for n, g in zip(lengths, grams)]
     exploded = docs.select("article_id", w.alias("w")).select(
         "article_id", F.explode(F.concat(*grams)).alias("gram"))
-    return exploded.join(broadcast_if_small(table.drop("n_words")), "gram") \
+    return exploded.join(table.drop("n_words"), "gram") \
         .groupBy("article_id", "field", "canonical").agg(F.count(F.lit(1)).alias("n_mentions"))
 
 
@@ -163,7 +163,7 @@ MONEY_PATTERN = (r"\$([0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(\.[0-9]+)?"
 
 
 def money_amounts(text: Column) -> Column:
-    """Every ``$`` amount in millions of US dollars, in order, as ``decimal(20,6)``."""
+    """Every ``$`` amount in millions of US dollars, in order, as ``decimal(20,6)``; NULL if it doesn't fit."""
     pat = F.lit(MONEY_PATTERN)
     whole = F.regexp_extract_all(text, pat, 1)
     frac = F.regexp_extract_all(text, pat, 2)
@@ -172,13 +172,13 @@ def money_amounts(text: Column) -> Column:
     zipped = F.arrays_zip(whole.alias("w"), frac.alias("f"), letter.alias("l"), word.alias("s"))
 
     def value(z: Column) -> Column:
-        number = F.concat(F.replace(z["w"], F.lit(","), F.lit("")), z["f"]).cast("decimal(38,10)")
+        number = F.concat(F.replace(z["w"], F.lit(","), F.lit("")), z["f"]).try_cast("decimal(38,10)")
         scale = F.lower(F.concat(z["l"], z["s"]))
         mult = (F.when(scale.isin("k", "thousand"), F.lit(0.001))
                 .when(scale.isin("m", "million"), F.lit(1))
                 .when(scale.isin("b", "billion"), F.lit(1000))
                 .otherwise(F.lit(0.000001))).cast("decimal(10,6)")
-        return (number * mult).try_cast("decimal(20,6)")
+        return F.try_multiply(number, mult).try_cast("decimal(20,6)")
     return F.transform(zipped, value)
 
 

@@ -55,7 +55,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_steps: int = 2000, steps_per_check: int = STEPS_PER_CHECK) -> DataFrame:
+             steps_per_check: int = STEPS_PER_CHECK) -> DataFrame:
     """Stationary weighted PageRank on an undirected graph.
 
     ``edges`` holds ``(src, dst, weight)`` once per unordered pair; rank held by a node without
@@ -115,15 +115,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     state = linked.select("node", F.lit(0.0).alias("x"), F.lit(1.0).alias("r"),
                           F.lit(1.0 / centre).alias("d")).checkpoint()
     rho = 1.0 / sigma
-    done = 0
     total = float(isolated)
-    while done < max_steps:
+    while True:
         for _ in range(steps_per_check):
             rho_next = 1.0 / (2.0 * sigma - rho)
             state = step(state, rho, rho_next)
             rho = rho_next
         state = state.checkpoint()
-        done += steps_per_check
         # One pass: |x/S - (x - m)/S_old| <= max|m|/S_old + max|x|·|1/S - 1/S_old| bounds
         # every rank's change (isolated ranks move by |1/S - 1/S_old|).
         stats = state.agg(F.sum("x").alias("s"), F.sum("moved").alias("m"),

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.session import stored
 from marketlens.sources.files import path_exists
 
 ANSWER_SCHEMA = ("article_id string, url string, raw string, error string, "
@@ -42,7 +43,9 @@ def _call_batches(model_factory: Callable[[], Callable[[str], str]], min_interva
                 last = time.monotonic()
                 times.append(pd.Timestamp.now(tz="UTC"))
                 try:
-                    raws.append(model(prompt))
+                    raw = model(prompt)
+                    raw.encode()  # a reply that can't be stored is a failure of its own row
+                    raws.append(raw)
                     errors.append(None)
                 except Exception as exc:  # a failed call is stored as this row's error
                     raws.append(None)
@@ -59,11 +62,13 @@ def stored_answers(spark: SparkSession, store: str) -> DataFrame | None:
 
 
 def request_insights(prompts: DataFrame, model_factory: Callable[[], Callable[[str], str]],
-                     store: str, min_interval: float = 2.0, partitions: int | None = None) -> DataFrame:
+                     store: str, min_interval: float = 2.0, partitions: int | None = None,
+                     wave: int = 10_000) -> DataFrame:
     """Ask the model for every prompt without a stored success; return one row per article.
 
     ``prompts`` has ``article_id``, ``url`` and ``prompt``. The result holds, per URL, its stored
-    success (the earliest, unchanged by reruns) or else its latest failure.
+    success (the earliest, unchanged by reruns) or else its latest failure. Answers are stored after
+    every ``wave`` prompts or so, so a stopped run loses no more than that.
     """
     spark = prompts.sparkSession
     existing = stored_answers(spark, store)
@@ -73,9 +78,14 @@ def request_insights(prompts: DataFrame, model_factory: Callable[[], Callable[[s
         todo = prompts.join(done, "url", "left_anti")
     n = partitions or spark.sparkContext.defaultParallelism
     run_id = uuid.uuid4().hex[:12]
-    answered = todo.select("article_id", "url", "prompt").repartition(n).mapInPandas(
-        _call_batches(model_factory, min_interval, run_id), ANSWER_SCHEMA)
-    answered.write.mode("append").partitionBy("run_id").parquet(store)
+    todo = stored(todo.select("article_id", "url", "prompt"), "prompts")
+    waves = -(-todo.count() // wave)
+    for number in range(waves):
+        turn = todo.where(F.pmod(F.xxhash64("url"), F.lit(waves)) == number)
+        answered = turn.repartition(n).mapInPandas(_call_batches(model_factory, min_interval, run_id), ANSWER_SCHEMA)
+        answered.write.mode("append").partitionBy("run_id").parquet(store)
+    if not waves and existing is None:
+        return latest_outcomes(spark.createDataFrame([], ANSWER_SCHEMA))
     return latest_outcomes(stored_answers(spark, store))
 
 

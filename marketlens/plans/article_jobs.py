@@ -85,8 +85,7 @@ def answer_sector_normalize(spark: SparkSession, folder: str) -> DataFrame:
     synonyms = load(spark, folder, "entity_aliases").where(F.col("field") == "sectors").select(
         F.lower(py_strip(F.col("alias"))).alias("key"), "canonical") \
         .groupBy("key").agg(F.min("canonical").alias("sector"))
-    from marketlens.functions.skew import broadcast_if_small
-    joined = answers.join(broadcast_if_small(synonyms),
+    joined = answers.join(synonyms,
                           F.lower(py_strip(F.col("answer_sector"))) == F.col("key"), "left")
     return joined.select("response_id", "answer_sector", "sector")
 
@@ -183,8 +182,10 @@ def category_folders(spark: SparkSession, folder: str, out: str | None = None) -
     from marketlens.session import scratch_path
     from marketlens.sources import files
     out = out or scratch_path(spark, "by_category")
-    files.write_by_category(_scraped(spark, folder).select("url", "category", "title", "content"), out)
-    return spark.read.parquet(out).select("folder", "url", "category", "title", "content")
+    rows = _scraped(spark, folder).select("url", "category", "title", "content")
+    files.write_by_category(rows, out)
+    named = rows.withColumn("folder", F.lit("")).schema  # else a folder of digits reads as a number
+    return spark.read.schema(named).parquet(out).select("folder", "url", "category", "title", "content")
 
 
 def model_only_fields(spark: SparkSession, folder: str, model_factory=None,

@@ -3,6 +3,7 @@ published tables."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,22 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def replace_folder(spark: SparkSession, new: str, live: str) -> None:
+    """Put the complete folder ``new`` in the place of ``live``; the old one moves to ``_previous``."""
+    fs, target = _hadoop_fs(spark, live)
+    source = _hadoop_fs(spark, new)[1]
+    root, _, name = live.rpartition("/")
+    old = _hadoop_fs(spark, f"{root}/_previous/{name}-{uuid.uuid4().hex[:12]}")[1]
+    fs.mkdirs(old.getParent())
+    replaced = fs.exists(target)
+    if replaced and not fs.rename(target, old):
+        raise OSError(f"can't move {live}")
+    if not fs.rename(source, target):
+        if replaced:
+            fs.rename(old, target)
+        raise OSError(f"can't move {new} to {live}")
+
+
 def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
     """Overwrite a CSV folder with a header; ``bom`` prefixes the first header name with U+FEFF,
     so the file starts with a byte-order mark."""
@@ -111,7 +128,8 @@ def publish_tables(spark: SparkSession, tables: list[tuple[str, Callable[[], Dat
     """Publish named tables under ``root``; returns ``(name, status, n_rows)`` per name.
 
     Each table is first written to a staging folder of this run, so a failing computation never
-    touches the published copy; only a complete staged table replaces it. A missing input is
+    touches the published copy; the complete staged table then takes its place by a rename, and the
+    copy before it stays under ``_previous`` for the operator to delete. A missing input is
     ``skipped``; an error is ``failed`` and does not stop the remaining tables.
     """
     results = []
@@ -123,9 +141,8 @@ def publish_tables(spark: SparkSession, tables: list[tuple[str, Callable[[], Dat
         staged = f"{staging_root.rstrip('/')}/{folder}"
         try:
             build().write.mode("overwrite").parquet(staged)
-            stored = spark.read.parquet(staged)
-            stored.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{folder}")
-            n_rows = spark.read.parquet(f"{root.rstrip('/')}/{folder}").count()
+            n_rows = spark.read.parquet(staged).count()
+            replace_folder(spark, staged, f"{root.rstrip('/')}/{folder}")
             results.append((name, "written", n_rows))
         except Exception:  # a failed table is reported and the others continue
             results.append((name, "failed", None))
