@@ -24,9 +24,9 @@ from pyspark.sql.window import Window
 from marketlens.session import stored
 
 # Neighbours kept for each node, and rows of a starting cell.
-DEGREE, CELL = 24, 500
+DEGREE, CELL = 16, 500
 # Rounds end when fewer than this share of all neighbours are new.
-SETTLED, ROUNDS = 0.02, 6
+SETTLED, ROUNDS = 0.15, 6
 # Pivots sampled to find starting places; candidates a query keeps, and nodes it opens per step.
 PIVOTS, BEAM, OPENED = 256, 160, 40
 
@@ -117,22 +117,20 @@ def _offers(nodes: DataFrame, links: DataFrame, fresh: DataFrame) -> DataFrame:
     A link ``a - b`` brings the vector of ``a`` to the neighbours of ``b``. Each pair of lists
     gives its nearest few in both directions.
     """
-    vectors = nodes.select(F.col("node").alias("near"), F.col("vector").alias("near_vector"))
+    vectors = nodes.select(F.col("node").alias("near"), F.col("vector").cast("array<float>").alias("near_vector"))
     lists = stored(links.join(vectors, "near").groupBy("node").agg(
         F.collect_list("near").alias("nears"), F.flatten(F.collect_list("near_vector")).alias("near_vectors")), "lists")
     around = fresh.union(fresh.select("near", "node")).toDF("from", "node").distinct()
     asked = around.join(nodes.select(F.col("node").alias("from"), "vector"), "from").join(lists, "node")
 
     def measure(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
+        for part in (whole[at:at + 2000] for whole in parts for at in range(0, len(whole), 2000)):
             size = part["nears"].map(len).to_numpy()
             owner = np.repeat(np.arange(len(part)), size)
             near, origin = np.concatenate(part["nears"].tolist()), part["from"].to_numpy()[owner]
-            start = np.array(part["vector"].tolist())
-            gap = np.empty(len(near))
-            ends = np.cumsum(size)
-            for row, others in enumerate(part["near_vectors"]):
-                gap[ends[row] - size[row]:ends[row]] = ((others.reshape(size[row], -1) - start[row]) ** 2).sum(1)
+            start = np.array(part["vector"].tolist(), np.float32)
+            others = np.concatenate(part["near_vectors"].tolist()).reshape(len(near), -1)
+            gap = ((others - start[owner]) ** 2).sum(1).astype(float)
             yield pd.DataFrame({"node": np.concatenate([origin, near]), "near": np.concatenate([near, origin]),
                                 "gap": np.concatenate([gap, gap])})[np.concatenate([origin != near] * 2)]
 
