@@ -24,11 +24,11 @@ from pyspark.sql.window import Window
 from marketlens.session import stored
 
 # Neighbours kept for each node, and rows of a starting cell.
-DEGREE, CELL = 16, 500
+DEGREE, CELL = 20, 500
 # Rounds end when fewer than this share of all neighbours are new.
 SETTLED, ROUNDS = 0.15, 6
 # Pivots sampled to find starting places; candidates a query keeps, and nodes it opens per step.
-PIVOTS, BEAM, OPENED = 256, 160, 40
+PIVOTS, BEAM, OPENED = 256, 320, 80
 
 
 @dataclass
