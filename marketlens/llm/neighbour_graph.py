@@ -7,7 +7,8 @@ neighbours until few lists change. A query starts from graph nodes near its pivo
 the neighbours of the best nodes found so far until none is new.
 
 Equal vectors are one node, so copies can't fill each other's lists; their ids are put back at the
-end.
+end. Building and walking compare vectors of one byte per component, which keeps shuffles small;
+the nodes found last are ranked by exact distances of the original vectors.
 """
 
 from __future__ import annotations
@@ -26,18 +27,20 @@ from marketlens.session import stored
 # Neighbours kept for each node, and rows of a starting cell.
 DEGREE, CELL = 20, 500
 # Rounds end when fewer than this share of all neighbours are new.
-SETTLED, ROUNDS = 0.15, 6
+SETTLED = 0.15
+# Nodes that meet in one list; the list of a node that many others are near to is dealt into several.
+MEETING = 64
 # Pivots sampled to find starting places; candidates a query keeps, and nodes it opens per step.
-PIVOTS, BEAM, OPENED = 256, 320, 80
+PIVOTS, BEAM, OPENED = 256, 320, 160
 
 
 @dataclass
 class Graph:
-    """Nodes (``node``, ``vector``), links (``node``, ``near``), copies (``node``, ``ids``), pivots."""
+    """Nodes (``node``, ``vector``, ``ids``), their ``codes`` (``node``, ``code``), links (``node``, ``near``), pivots."""
 
     nodes: DataFrame
+    codes: DataFrame
     links: DataFrame
-    copies: DataFrame
     pivot_ids: np.ndarray
     pivots: np.ndarray
 
@@ -53,8 +56,23 @@ def usable(vectors: DataFrame) -> DataFrame:
         .where(F.col("vec_id").isNotNull() & part.isNotNull() & fine & F.exists(part, lambda x: x != 0))
 
 
+def _pack(vectors: pd.Series) -> list[bytes]:
+    """Each vector as a scale (four bytes) and one signed byte per component."""
+    points = np.array(vectors.tolist(), float)
+    scale = (np.abs(points).max(axis=1, keepdims=True) / 127).astype(np.float32)
+    scale = np.maximum(scale, np.finfo(np.float32).tiny)
+    return [a + b for a, b in zip(map(bytes, scale), map(bytes, np.rint(points / scale).astype(np.int8)))]
+
+
+def _unpack(codes) -> np.ndarray:
+    raw = np.frombuffer(b"".join(codes), np.uint8).reshape(len(codes), -1)
+    return raw[:, 4:].view(np.int8) * np.ascontiguousarray(raw[:, :4]).view(np.float32)
+
+
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.maximum((a ** 2).sum(1)[:, None] + (b ** 2).sum(1) - 2 * a @ b.T, 0)
+    """Squared distances of all points of ``a`` to all of ``b``, also for stacks of both."""
+    inner = a @ np.swapaxes(b, -1, -2)
+    return np.maximum((a ** 2).sum(-1)[..., :, None] + (b ** 2).sum(-1)[..., None, :] - 2 * inner, 0)
 
 
 def _best(found: DataFrame, most: int, by: str = "node") -> DataFrame:
@@ -65,78 +83,100 @@ def _best(found: DataFrame, most: int, by: str = "node") -> DataFrame:
 
 def build_graph(vectors: DataFrame, ids: int) -> Graph:
     """Build the graph over all ``usable`` vectors, keeping up to ``ids`` ids of equal ones."""
-    first = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    copies = vectors.distinct().withColumn("turn", first).where(F.col("turn") <= ids) \
-        .groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
-    copies = stored(copies.select(F.col("ids")[0].alias("node"), F.col("embedding").alias("vector"), "ids"), "vectors")
-    nodes = copies.select("node", "vector")
-    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(PIVOTS).toPandas()
-    pivots = np.array(sample["vector"].tolist()).reshape(len(sample), -1)
-    graph = Graph(nodes, nodes, copies.select("node", "ids"), sample["node"].to_numpy(), pivots)
-    links = stored(_cells(nodes, pivots), "links")
-    fresh = links.select("node", "near")
-    for _ in range(ROUNDS):
-        offers = stored(_offers(nodes, links, fresh), "offers")
-        merged = stored(_best(links.unionByName(offers).groupBy("node", "near").agg(F.min("gap").alias("gap")), DEGREE), "links")
-        fresh = stored(merged.join(links, ["node", "near"], "left_anti").select("node", "near"), "new_links")
-        links = merged
-        if fresh.count() <= SETTLED * links.count():
-            break
+    first = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    copies = vectors.withColumn("turn", first).where(F.col("turn") <= ids) \
+        .groupBy("embedding").agg(F.array_sort(F.collect_set("vec_id")).alias("ids"))
+    nodes = stored(copies.select(F.col("ids")[0].alias("node"), F.col("embedding").alias("vector"), "ids"), "vectors")
+
+    def pack(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            if len(part):
+                yield pd.DataFrame({"node": part["node"], "code": _pack(part["vector"])})
+
+    codes = stored(nodes.select("node", "vector").mapInPandas(pack, "node long, code binary"), "codes")
+    sample = codes.orderBy(F.xxhash64("node"), "node").limit(PIVOTS).toPandas()
+    pivots = _unpack(sample["code"].tolist()) if len(sample) else np.zeros((0, 0), np.float32)
+    links = stored(_cells(codes, pivots).withColumn("fresh", F.lit(True)), "links")
+    turn = 0
+    while _unsettled(links):
+        offers = _offers(codes, links, turn).withColumn("fresh", F.lit(True))
+        merged = links.withColumn("fresh", F.lit(False)).unionByName(offers) \
+            .groupBy("node", "near").agg(F.min("gap").alias("gap"), F.min("fresh").alias("fresh"))
+        links = stored(_best(merged, DEGREE), "links")
+        turn += 1
     both = links.select("node", "near").union(links.select("near", "node"))
-    graph.links = stored(both.distinct(), "graph")
-    return graph
+    return Graph(nodes, codes, stored(both.distinct(), "graph"), sample["node"].to_numpy(), pivots)
+
 
+def _unsettled(links: DataFrame) -> bool:
+    new, every = links.agg(F.count_if("fresh"), F.count("*")).first()
+    return new > SETTLED * every
 
-def _cells(nodes: DataFrame, pivots: np.ndarray) -> DataFrame:
+
+def _cells(codes: DataFrame, pivots: np.ndarray) -> DataFrame:
     """First neighbours: the nearest of the node's cells, around each of its two nearest pivots."""
     def assign(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            gaps = _distances(np.array(part["vector"].tolist()), pivots)
-            nearest = np.argsort(gaps, axis=1)[:, :2]
-            for k in range(nearest.shape[1]):
-                yield part.assign(pivot=nearest[:, k].astype(np.int32))
+            if len(part):
+                nearest = np.argsort(_distances(_unpack(part["code"].tolist()), pivots), axis=1)[:, :2]
+                for k in range(nearest.shape[1]):
+                    yield part.assign(pivot=nearest[:, k].astype(np.int32))
 
     def inside(cell: pd.DataFrame) -> pd.DataFrame:
-        points, names = np.array(cell["vector"].tolist()), cell["node"].to_numpy()
+        points, names = _unpack(cell["code"].tolist()), cell["node"].to_numpy()
         gaps = _distances(points, points)
         np.fill_diagonal(gaps, np.inf)
         near = np.argsort(gaps, axis=1)[:, :min(DEGREE, len(names) - 1)]
         return pd.DataFrame({"node": np.repeat(names, near.shape[1]), "near": names[near].ravel(),
                              "gap": np.take_along_axis(gaps, near, 1).ravel()})
 
-    placed = stored(nodes.mapInPandas(assign, "node long, vector array<double>, pivot int"), "cells")
+    placed = stored(codes.mapInPandas(assign, "node long, code binary, pivot int"), "cells")
     parts = placed.groupBy("pivot").agg(F.ceil(F.count("*") / CELL).alias("parts"))  # large cells are split
     cells = placed.join(F.broadcast(parts), "pivot").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-    found = cells.groupBy("pivot", "part").applyInPandas(inside, "node long, near long, gap double")
-    return _best(found.distinct(), DEGREE)
+    found = cells.groupBy("pivot", "part").applyInPandas(inside, "node long, near long, gap float")
+    return _best(found.groupBy("node", "near").agg(F.min("gap").alias("gap")), DEGREE)
 
 
-def _offers(nodes: DataFrame, links: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The best neighbours of new neighbours, measured where the middle node's list is.
+def _offers(codes: DataFrame, links: DataFrame, turn: int) -> DataFrame:
+    """Nearer neighbours (``node``, ``near``, ``gap``) among the neighbours of neighbours.
 
-    A link ``a - b`` brings the vector of ``a`` to the neighbours of ``b``. Each pair of lists
-    gives its nearest few in both directions.
+    All nodes linked with a ``middle`` meet in its list, and each takes those of the others that are
+    nearer than its farthest neighbour. Two nodes that both came by old links have met before. Lists
+    of more than ``MEETING`` nodes are dealt into parts, anew in each ``turn``.
     """
-    vectors = nodes.select(F.col("node").alias("near"), F.col("vector").cast("array<float>").alias("near_vector"))
-    lists = stored(links.join(vectors, "near").groupBy("node").agg(
-        F.collect_list("near").alias("nears"), F.flatten(F.collect_list("near_vector")).alias("near_vectors")), "lists")
-    around = fresh.union(fresh.select("near", "node")).toDF("from", "node").distinct()
-    asked = around.join(nodes.select(F.col("node").alias("from"), "vector"), "from").join(lists, "node")
-
-    def measure(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in (whole[at:at + 2000] for whole in parts for at in range(0, len(whole), 2000)):
-            size = part["nears"].map(len).to_numpy()
-            owner = np.repeat(np.arange(len(part)), size)
-            near, origin = np.concatenate(part["nears"].tolist()), part["from"].to_numpy()[owner]
-            start = np.array(part["vector"].tolist(), np.float32)
-            others = np.concatenate(part["near_vectors"].tolist()).reshape(len(near), -1)
-            gap = ((others - start[owner]) ** 2).sum(1).astype(float)
-            yield pd.DataFrame({"node": np.concatenate([origin, near]), "near": np.concatenate([near, origin]),
-                                "gap": np.concatenate([gap, gap])})[np.concatenate([origin != near] * 2)]
-
-    worst = links.groupBy("node").agg(F.when(F.count("*") >= DEGREE, F.max("gap")).otherwise(float("inf")).alias("worst"))
-    found = asked.select("from", "vector", "nears", "near_vectors").mapInPandas(measure, "node long, near long, gap double")
-    return found.join(worst, "node").where("gap < worst").select("node", "near", "gap").distinct()
+    farthest = links.groupBy("node").agg(
+        F.when(F.count("*") >= DEGREE, F.max("gap")).otherwise(float("inf")).cast("float").alias("worst"))
+    guests = links.select(F.col("near").alias("middle"), "node", "fresh") \
+        .union(links.select("node", "near", "fresh")).groupBy("middle", "node").agg(F.max("fresh").alias("fresh"))
+    sizes = guests.groupBy("middle").agg(F.ceil(F.count("*") / MEETING).alias("parts"), F.max("fresh").alias("moved"))
+    guests = guests.join(sizes.where("moved"), "middle") \
+        .withColumn("part", F.pmod(F.xxhash64("node", F.lit(turn)), "parts"))
+    lists = guests.join(codes.join(farthest, "node"), "node").groupBy("middle", "part") \
+        .agg(*(F.collect_list(name).alias(name) for name in ("node", "fresh", "worst", "code")))
+
+    def meet(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in (whole[at:at + 256] for whole in parts for at in range(0, len(whole), 256)):
+            size = part["node"].map(len).to_numpy()
+            there = np.arange(size.max()) < size[:, None]
+
+            def padded(values: np.ndarray) -> np.ndarray:
+                table = np.zeros((*there.shape, *values.shape[1:]), values.dtype)
+                table[there] = values
+                return table
+
+            names, fresh, worst = (padded(np.concatenate(part[name].tolist())) for name in ("node", "fresh", "worst"))
+            points = padded(_unpack([code for codes in part["code"] for code in codes]))
+            gaps = _distances(points, points)
+            new = (fresh[:, :, None] | fresh[:, None, :]) & there[:, None, :] & (names[:, :, None] != names[:, None, :])
+            gaps[~(new & (gaps < worst[:, :, None]))] = np.inf
+            most = min(DEGREE, gaps.shape[2])  # no more can enter a list
+            near = np.argpartition(gaps, most - 1, axis=2)[:, :, :most]
+            gap = np.take_along_axis(gaps, near, 2)
+            row, guest, place = np.nonzero(gap < np.inf)
+            yield pd.DataFrame({"node": names[row, guest], "near": names[row, near[row, guest, place]],
+                                "gap": gap[row, guest, place]})
+
+    return lists.select("node", "fresh", "worst", "code").mapInPandas(meet, "node long, near long, gap float")
 
 
 def search(graph: Graph, queries: DataFrame, count: int = 10) -> DataFrame:
@@ -149,29 +189,44 @@ def search(graph: Graph, queries: DataFrame, count: int = 10) -> DataFrame:
 
     def enter(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            near = np.argsort(_distances(np.array(part["embedding"].tolist()), pivots), axis=1)[:, :OPENED]
-            yield pd.DataFrame({"query_id": np.repeat(part["query_id"].to_numpy(), near.shape[1]), "near": names[near].ravel()})
-
-    queries = stored(queries.select("query_id", "embedding"), "queries")
-    vectors = graph.nodes.select(F.col("node").alias("near"), "vector")
-    gap = F.aggregate(F.zip_with("embedding", "vector", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x)
-
-    def measured(pairs: DataFrame) -> DataFrame:
-        return pairs.join(vectors, "near").join(queries, "query_id").select("query_id", "near", gap.alias("gap"))
+            if len(part):
+                code = _pack(part["embedding"])
+                gaps = _distances(_unpack(code), pivots)
+                near = np.argsort(gaps, axis=1)[:, :OPENED]
+                yield pd.DataFrame({"query_id": np.repeat(part["query_id"].to_numpy(), near.shape[1]),
+                                    "near": names[near].ravel(), "gap": np.take_along_axis(gaps, near, 1).ravel()})
+
+    def pack(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            if len(part):
+                yield pd.DataFrame({"query_id": part["query_id"], "asked": _pack(part["embedding"])})
 
-    beam = stored(measured(queries.mapInPandas(enter, "query_id long, near long")).withColumn("open", F.lit(True)), "beam")
+    def measure(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            if len(part):
+                apart = _unpack(part["asked"].tolist()) - _unpack(part["code"].tolist())
+                yield pd.DataFrame({"query_id": part["query_id"], "near": part["near"], "gap": (apart ** 2).sum(axis=1)})
+
+    measured = "query_id long, near long, gap float"
+    queries = queries.select("query_id", "embedding")
+    asked = stored(queries.mapInPandas(pack, "query_id long, asked binary"), "queries")
+    codes = graph.codes.withColumnRenamed("node", "near")
+    beam = stored(queries.mapInPandas(enter, measured).withColumn("open", F.lit(True)), "beam")
     while True:
         order = Window.partitionBy("query_id").orderBy(F.col("open").desc(), "gap", "near")
         ranked = beam.withColumn("turn", F.when(F.col("open"), F.row_number().over(order)))
         going = ranked.where(F.col("turn") <= OPENED).select("query_id", F.col("near").alias("node"))
-        if going.isEmpty():
+        if beam.where("open").isEmpty():
             break
-        reached = going.join(graph.links.toDF("node", "near"), "node").select("query_id", "near").distinct() \
+        reached = going.join(graph.links, "node").select("query_id", "near").distinct() \
             .join(beam, ["query_id", "near"], "left_anti")
+        found = reached.join(codes, "near").join(asked, "query_id").mapInPandas(measure, measured)
         seen = ranked.select("query_id", "near", "gap", (F.col("open") & (F.col("turn") > OPENED)).alias("open"))
-        beam = stored(_best(seen.unionByName(measured(reached).withColumn("open", F.lit(True))), BEAM, "query_id"), "beam")
-    found = beam.join(graph.copies.withColumnRenamed("node", "near"), "near") \
-        .select("query_id", F.explode("ids").alias("vec_id"), F.sqrt("gap").alias("score")).where("query_id <> vec_id")
+        beam = stored(_best(seen.unionByName(found.withColumn("open", F.lit(True))), BEAM, "query_id"), "beam")
+    gap = F.aggregate(F.zip_with("embedding", "vector", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x)
+    found = _best(beam, 4 * count, "query_id").select("query_id", F.col("near").alias("node")) \
+        .join(graph.nodes, "node").join(queries, "query_id") \
+        .select("query_id", F.explode("ids").alias("vec_id"), F.sqrt(gap).alias("score")).where("query_id <> vec_id")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count) \
         .select("query_id", "rank", "vec_id", "score")
