@@ -220,12 +220,13 @@ def latest_answer_per_article(responses: DataFrame) -> DataFrame:
         F.col("latest.requested_at").alias("requested_at"), "n_attempts", "n_failed", "n_accepted")
 
 
-def current_answers(typed: DataFrame) -> DataFrame:
+def current_answers(typed: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
     """Per URL (``link``), the typed row of its newest answer (``requested_at``, ``response_id``).
 
-    ``max_by`` is a partial aggregate, so hot URLs are combined before the shuffle.
+    ``max_by`` is a partial aggregate, so hot URLs are combined before the shuffle. It carries
+    only ``columns`` (all, if none are given).
     """
-    cols = [c for c in typed.columns]
+    cols = columns or typed.columns
     packed = typed.groupBy("link").agg(
         F.max_by(F.struct(*cols), F.struct("requested_at", "response_id")).alias("row"))
     return packed.select("row.*")

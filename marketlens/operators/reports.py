@@ -6,10 +6,16 @@ limit, which Spark evaluates as a partial top-k before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.text import words
 from marketlens.functions.times import utc_date
+from marketlens.operators.enrich import funding_rounds
+from marketlens.operators.learn import canonical_sector
+
+# Answer fields that hold names an article should mention.
+NAME_FIELDS = ("people", "organizations", "locations", "products", "events", "investors")
 
 
 def market_gaps_by_sector(current: DataFrame, k: int = 5) -> DataFrame:
@@ -65,15 +71,13 @@ def article_pairs(current: DataFrame, column: str, left: str, right: str,
                   extra: tuple[str, ...] = ()) -> DataFrame:
     """Unordered pairs of distinct elements of ``column`` named together in one article.
 
-    Pairs exist only within one article's list, so their number is bounded by the list length
-    of each article, not by how often an element occurs overall.
+    Pairs are built inside the row, so their number is bounded by the list length of each
+    article, not by how often an element occurs overall.
     """
-    items = current.select("article_id", *extra, F.explode(F.array_distinct(column)).alias("v"))
-    a, b = items.alias("a"), items.alias("b")
-    cond = (F.col("a.article_id") == F.col("b.article_id")) & (F.col("a.v") < F.col("b.v"))
-    return a.join(b, cond).select(
-        F.col("a.article_id").alias("article_id"), *[F.col(f"a.{e}").alias(e) for e in extra],
-        F.col("a.v").alias(left), F.col("b.v").alias(right))
+    items = current.select("article_id", *extra, F.array_sort(F.array_distinct(column)).alias("v"))
+    pairs = F.expr("flatten(transform(v, (x, i) -> transform(slice(v, i + 2, size(v)), y -> struct(x, y))))")
+    return items.select("article_id", *extra, F.explode(pairs).alias("p")).select(
+        "article_id", *extra, F.col("p.x").alias(left), F.col("p.y").alias(right))
 
 
 def investor_coinvestment_pairs(current: DataFrame) -> DataFrame:
@@ -137,3 +141,66 @@ def approx_daily_distinct_organizations(typed: DataFrame, rsd: float = 0.01) ->
     return rows.groupBy("day").agg(
         F.approx_count_distinct("org", rsd).alias("n_orgs"),
         F.count_distinct("response_id").alias("n_answers"))
+
+
+def investor_funding_timeline(current: DataFrame) -> DataFrame:
+    """Per investor, month and funding stage: articles, largest amount and place by that amount."""
+    stages = F.array_distinct(F.flatten(F.transform("funding_rounds", funding_rounds)))
+    rows = current.where(F.col("publication_date").isNotNull()).select(
+        F.trunc("publication_date", "month").alias("month"), F.array_max("financial_metrics").alias("amount"),
+        stages.alias("stages"), F.explode(F.array_distinct("investors")).alias("investor"))
+    agg = rows.select("investor", "month", F.explode("stages").alias("stage"), "amount") \
+        .groupBy("investor", "month", "stage").agg(
+            F.count(F.lit(1)).alias("n_articles"), F.max("amount").cast("decimal(20,6)").alias("max_amount"))
+    place = F.rank().over(Window.partitionBy("month", "stage").orderBy(F.desc_nulls_last("max_amount")))
+    return agg.withColumn("place", F.when(F.col("max_amount").isNotNull(), place))
+
+
+def _word_run(text: Column) -> Column:
+    return F.concat(F.lit(" "), F.array_join(words(text), " "), F.lit(" "))
+
+
+def answer_grounding_audit(current: DataFrame, articles: DataFrame) -> DataFrame:
+    """Per answer and name field, how many names its article mentions, and the others.
+
+    A name is found when its words follow each other in the title or in the text. Names without
+    words are ignored, as are answers without a stored article.
+    """
+    said = F.concat_ws("|", _word_run(F.col("title")), _word_run(F.col("text")))
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.array_distinct(f).alias("names")) for f in NAME_FIELDS])
+    rows = current.withColumn("f", F.explode(fields)).select("response_id", "article_id", "f.field", F.filter(
+        "f.names", lambda name: F.size(words(name)) > 0).alias("names")).where(F.size("names") > 0)
+    missing = F.array_sort(F.filter("names", lambda name: ~F.contains(F.col("said"), _word_run(name))))
+    return rows.join(articles.select("article_id", said.alias("said")), "article_id") \
+        .withColumn("missing", missing).select(
+            "response_id", "article_id", "field", F.size("names").cast("long").alias("n_values"),
+            (F.size("names") - F.size("missing")).cast("long").alias("n_found"), "missing")
+
+
+def model_answer_evaluation(typed: DataFrame, labels: DataFrame) -> DataFrame:
+    """How often each model gives which answer for which human label.
+
+    The latest label row of an article counts, and each model's newest answer to it.
+    """
+    order = [-F.unix_micros("labeled_at"), F.col("annotator")]
+    for name in ("sector", "business", "sentiment"):
+        order += [F.col(name).isNull(), F.col(name)]
+    truth = labels.groupBy("url").agg(F.min_by(
+        F.struct("sector", "business", "sentiment"), F.struct(*order)).alias("t"))
+    newest = typed.groupBy("model", F.col("link").alias("url")).agg(F.max_by(
+        F.struct("sectors", "business", "sentiment_analysis"), F.struct("requested_at", "response_id")).alias("a"))
+    compared = F.array(*[F.struct(F.lit(field).alias("field"), label.alias("label"),
+                                  F.coalesce(f"a.{field}", F.lit("None")).alias("answer"))
+                         for field, label in (("sectors", canonical_sector(F.col("t.sector"))),
+                                              ("business", F.col("t.business")),
+                                              ("sentiment_analysis", F.col("t.sentiment")))])
+    counts = newest.join(truth, "url").select("model", F.inline(compared)).where(F.col("label").isNotNull()) \
+        .groupBy("model", "field", "label", "answer").agg(F.count(F.lit(1)).alias("n_articles"))
+    every = F.sum("n_articles").over(Window.partitionBy("model", "field", "label"))
+    return counts.withColumn("share", F.col("n_articles") / every)
+
+
+def model_agreement(evaluation: DataFrame) -> DataFrame:
+    """Share of answers that equal the label, per model and field of ``model_answer_evaluation``."""
+    agreed = F.sum(F.when(F.col("label") == F.col("answer"), F.col("n_articles")).otherwise(0))
+    return evaluation.groupBy("model", "field").agg((agreed / F.sum("n_articles")).alias("agreement"))

@@ -72,9 +72,9 @@ def typed_answers(spark: SparkSession, folder: str) -> DataFrame:
     return A.conform_answers(_responses(spark, folder), keep=("response_id", "requested_at"))
 
 
-def current_answers(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed row of the newest accepted answer of each article URL."""
-    return A.current_answers(typed_answers(spark, folder))
+def current_answers(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Typed row of the newest accepted answer of each article URL, with all or some columns."""
+    return A.current_answers(typed_answers(spark, folder), columns)
 
 
 def bridge_tables_typed(spark: SparkSession, folder: str) -> DataFrame:
