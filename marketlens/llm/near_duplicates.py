@@ -137,17 +137,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5,
     copies = able.join(classes.where("copies > 1").select(*mark, "node"), mark) \
         .where("doc_id > node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     links = copies.distinct()
-    buckets = classes.select("node", F.explode("bands").alias("band"))
+    buckets = classes.select("node", "n_shingles", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     buckets = stored(buckets.join(shared, "band"), "shared_bands")
     scores = buckets.groupBy("node").agg(F.sum("members").alias("score"))
-    central = buckets.join(scores, "node").groupBy("band").agg(F.max(F.struct("score", "node")).alias("top"))
-    around = stored(buckets.join(central.select("band", F.col("top.node").alias("centre")), "band")
-                    .where("node <> centre").select("node", "centre").distinct(), "centres")
-    found = _linked(texts, around.toDF("a", "b"), shingle_words, percent)
+    central = buckets.join(scores, "node").groupBy("band").agg(F.max(F.struct("score", "node", "n_shingles")).alias("top"))
+    central = central.select("band", F.col("top.node").alias("centre"), F.col("top.n_shingles").alias("centre_shingles"))
+    around = stored(buckets.join(central, "band").where("node <> centre")
+                    .select("node", "centre", "n_shingles", "centre_shingles").distinct(), "centres")
+    sizes = F.col("n_shingles"), F.col("centre_shingles")
+    able_pairs = around.where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))  # others can't be similar enough
+    found = _linked(texts, able_pairs.select(F.col("node").alias("a"), F.col("centre").alias("b")), shingle_words, percent)
     groups = stored(connected_components(links.unionByName(found)), "groups")
-    found = _compare_outsiders(texts, around.join(classes.select("node", "n_shingles"), "node"), groups,
-                               shingle_words, percent)
+    found = _compare_outsiders(texts, around.drop("centre_shingles"), groups, shingle_words, percent)
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found))
     return signed.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
