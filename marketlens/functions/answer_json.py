@@ -111,6 +111,20 @@ def parse_answer(raw: str | None, error: str | None) -> dict:
         value = _loads(clean_answer_text(raw))
     except (ValueError, RecursionError):
         return {"reason": "not_json", "n_keys": None, "answer": None, "entries": None}
+    return describe_answer(value)
+
+
+def array_elements(text: str) -> list | None:
+    """The elements of a text that is one complete JSON array; None for any other text."""
+    try:
+        value = _loads(text.lstrip("\ufeff"))
+    except (ValueError, RecursionError):
+        return None
+    return value if isinstance(value, list) else None
+
+
+def describe_answer(value) -> dict:
+    """Whether a parsed JSON value is a usable answer and, if so, its top-level entries in order."""
     if not isinstance(value, dict):
         return {"reason": "not_object", "n_keys": None, "answer": None, "entries": None}
     if not value:

@@ -87,8 +87,13 @@ def flat_value_sql(e: str) -> str:
 def flatten_answers(responses: DataFrame) -> DataFrame:
     """Flat text row per accepted answer, as the CSV export writes it."""
     acc = accepted(parse_responses(responses.select("response_id", "url", "raw", "error")))
-    fields = with_field_entries(acc, ("response_id",))
-    return fields.selectExpr("response_id",
+    return flat_fields(acc, "response_id")
+
+
+def flat_fields(acc: DataFrame, *keep: str) -> DataFrame:
+    """The export text of all insight fields from the ``entries`` of accepted answers."""
+    fields = with_field_entries(acc, keep)
+    return fields.selectExpr(*keep,
                              *[f"{flat_value_sql(f'`_e_{f}`')} AS {f}" for f in INSIGHT_FIELDS])
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.labels import INSIGHT_FIELDS
+from marketlens.functions.labels import INSIGHT_FIELDS, PUBLISHED_NAMES, TYPED_BRIDGE_FIELDS
 from marketlens.operators import answers as A
-from marketlens.session import scratch_path
+from marketlens.operators.bridges import typed_bridges
+from marketlens.plans.export_jobs import publish_typed
+from marketlens.session import scratch_path, stored
 from marketlens.sources import files
 from marketlens.sources.tables import load
 
@@ -79,10 +81,31 @@ def current_answers(spark: SparkSession, folder: str, *columns: str) -> DataFram
 
 def bridge_tables_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Twelve bridges from the typed main table, one scan for all fields."""
-    from marketlens.operators.bridges import typed_bridges
     return typed_bridges(A.conform_answers(_responses(spark, folder)))
 
 
+def publish_model_insights(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the current answers and their twelve bridges; one row per table as read back.
+
+    ``status`` is ``failed`` where storing a table raised an error; its counts are then NULL and
+    the other tables are still published.
+    """
+    root = root or scratch_path(spark, "published_answers")
+    main = stored(current_answers(spark, folder), "current_answers")
+    bridges = stored(typed_bridges(main, keys=("article_id",)), "answer_bridges")
+    outcome = {r["name"]: r["status"] for r in publish_typed(main, bridges, TYPED_BRIDGE_FIELDS, root).collect()}
+    counts = []
+    for position, name in enumerate(PUBLISHED_NAMES, 1):
+        row = (position, name, outcome[name], None, None, None)
+        if outcome[name] == "written":
+            table = spark.read.parquet(files.published_folder(root, name))
+            values = F.lit(None) if name == "Main" else F.count_distinct(table.columns[-1])
+            row = (*row[:3], *table.agg(F.count("*"), F.count_distinct("article_id"), values).first())
+        counts.append(row)
+    return spark.createDataFrame(
+        counts, "position int, name string, status string, n_rows bigint, n_articles bigint, n_values bigint")
+
+
 def merge_answer_batches(spark: SparkSession, batches: list[DataFrame], store: str) -> DataFrame:
     """Merge typed answer batches, in order, into the main table stored at ``store``.
 

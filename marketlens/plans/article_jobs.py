@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.labels import LIST_FIELDS
 from marketlens.functions.text import py_strip
 from marketlens.operators import articles as AR
 from marketlens.operators import enrich as EN
 from marketlens.operators import sketches
 from marketlens.operators.answers import field_entry, parse_responses, accepted
-from marketlens.session import materialized
+from marketlens.operators.bridges import typed_bridges
+from marketlens.plans.export_jobs import publish_typed
+from marketlens.session import materialized, scratch_path, stored
+from marketlens.sources import files
 from marketlens.sources.tables import load
 
 
@@ -90,11 +94,22 @@ def answer_sector_normalize(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("response_id", "answer_sector", "sector")
 
 
-def model_free_enrichment(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed main table from scraped articles, the lexicon and the gazetteer alone."""
+def model_free_enrichment(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed main table from scraped articles, the lexicon and the gazetteer alone.
+
+    Writes ``<out>/main``, one CSV bridge per list field under ``<out>/bridges``, and publishes both
+    under ``<out>/published``. Returns the main table as stored.
+    """
+    out = out or scratch_path(spark, "model_free")
     identity = AR.article_identity(_scraped(spark, folder))
-    return model_free_main(identity, load(spark, folder, "lexicon_terms"),
-                           load(spark, folder, "entity_aliases"))
+    made = model_free_main(identity, load(spark, folder, "lexicon_terms"), load(spark, folder, "entity_aliases"))
+    made.write.mode("overwrite").parquet(f"{out}/main")
+    main = spark.read.schema(made.schema).parquet(f"{out}/main")
+    fields = tuple(f for f in LIST_FIELDS if f in main.columns)
+    bridges = stored(typed_bridges(main, fields, keys=("article_id",)), "model_free_bridges")
+    files.write_bridges(bridges, f"{out}/bridges", fields)
+    publish_typed(main, bridges, fields, f"{out}/published")
+    return main
 
 
 def model_free_main(identity: DataFrame, lexicon: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -179,8 +194,6 @@ def content_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_folders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write every scraped record under its lower-cased category folder and read them back."""
-    from marketlens.session import scratch_path
-    from marketlens.sources import files
     out = out or scratch_path(spark, "by_category")
     rows = _scraped(spark, folder).select("url", "category", "title", "content")
     files.write_by_category(rows, out)
@@ -202,7 +215,6 @@ def model_only_fields(spark: SparkSession, folder: str, model_factory=None,
         return EN.extractive_fields(_docs(spark, folder))
     from marketlens.operators.answers import conform_answers
     from marketlens.plans.refresh import answers_as_responses, extract_insights
-    from marketlens.session import scratch_path
     out = out or scratch_path(spark, "model_fields")
     outcomes = extract_insights(spark, folder, model_factory, out)
     typed = conform_answers(answers_as_responses(outcomes.withColumn(

@@ -123,6 +123,11 @@ def write_snapshot(df: DataFrame, path: str, run_date: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path))
 
 
+def published_folder(root: str, name: str) -> str:
+    """Where ``publish_tables`` puts the table of a display name."""
+    return f"{root.rstrip('/')}/{name.lower().replace(' ', '_')}"
+
+
 def publish_tables(spark: SparkSession, tables: list[tuple[str, Callable[[], DataFrame] | None]],
                    root: str, staging_root: str) -> DataFrame:
     """Publish named tables under ``root``; returns ``(name, status, n_rows)`` per name.
@@ -137,12 +142,11 @@ def publish_tables(spark: SparkSession, tables: list[tuple[str, Callable[[], Dat
         if build is None:
             results.append((name, "skipped", None))
             continue
-        folder = name.lower().replace(" ", "_")
-        staged = f"{staging_root.rstrip('/')}/{folder}"
+        staged = published_folder(staging_root, name)
         try:
             build().write.mode("overwrite").parquet(staged)
             n_rows = spark.read.parquet(staged).count()
-            replace_folder(spark, staged, f"{root.rstrip('/')}/{folder}")
+            replace_folder(spark, staged, published_folder(root, name))
             results.append((name, "written", n_rows))
         except Exception:  # a failed table is reported and the others continue
             results.append((name, "failed", None))
