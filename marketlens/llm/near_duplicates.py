@@ -132,12 +132,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5,
     able = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
     mark = ["mark_a", "mark_b", "n_shingles"]
     classes = stored(able.groupBy(*mark).agg(
-        F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"),
-        F.count("*").alias("copies")), "text_classes")
-    copies = able.join(classes.where("copies > 1").select(*mark, "node"), mark) \
-        .where("doc_id > node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    links = copies.distinct()
-    buckets = classes.select("node", "n_shingles", F.explode("bands").alias("band"))
+        F.min("doc_id").alias("node"), F.count("*").alias("copies")).where("copies > 1"), "repeated_texts")
+    copies = stored(able.select("doc_id", *mark).join(classes, mark).where("doc_id > node"), "copies")
+    links = copies.select(F.col("doc_id").alias("a"), F.col("node").alias("b")).distinct()
+    # Bands are wide, so classes are made without them and copies are left out here.
+    buckets = able.join(copies, ["doc_id", *mark], "left_anti") \
+        .select(F.col("doc_id").alias("node"), "n_shingles", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     buckets = stored(buckets.join(shared, "band"), "shared_bands")
     scores = buckets.groupBy("node").agg(F.sum("members").alias("score"))
@@ -171,7 +171,8 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 def _linked(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    # Stored first, so that Spark knows the size of the list and need not shuffle all texts for a short one.
+    named = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "candidates")
     used = stored(texts.join(named, "doc_id", "left_semi"), "candidate_texts")
     left = pairs.join(used.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     both = left.join(used.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
