@@ -11,6 +11,7 @@ from __future__ import annotations
 import html as entities
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,10 @@ APART_WORDS = frozenset(
     "consent contentinfo cookie cookies discussion disqus footer form menu modal nav navbar navigation newsletter notice "
     "notices popup promo promotion recommended related replies search share sharing sidebar signup social sponsor "
     "sponsored subscribe subscription toolbar widget".split())
+# Those of them that mark what readers say.
+TALK = frozenset("comment comments discussion disqus replies".split())
+# The page's main or article element holds at least this share of the text outside discussions.
+CENTRE = 0.1
 # What an opening tag ends, if it is open in the same container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -45,31 +50,54 @@ CONTAINERS = frozenset("ul ol dl table div section article main body".split())
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
 _LABEL = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_LAYOUT = re.compile(r"(?<![a-z])(?:no|has|with|without)[-_][^\s\"']*")
 _PARTS = re.compile(r"[a-z]+")
 _STOPS = re.compile(r"[.,;:!?…。，、؟।]")
 
 
-def blocks(page: str) -> list[tuple[str, str]]:
-    """Tag path and text of every block that is not marked as standing apart, in page order."""
-    found: list[tuple[str, str]] = []
-    stack: list[tuple[str, bool]] = []  # open block elements, and whether they stand apart
+@dataclass
+class Element:
+    """A block element: its place in the page, the words that mark it, and the text it holds."""
+
+    tag: str
+    parent: int  # number of the element around it, -1 for none
+    path: str
+    words: frozenset[str]
+    size: int = 0
+
+
+@dataclass
+class Block:
+    """A line of text, the number of the element that it stands in, and its characters in links."""
+
+    element: int
+    line: str
+    linked: int
+
+
+def parse(page: str) -> tuple[list[Element], list[Block]]:
+    """Elements and text blocks in page order, without those whose tag sets them apart."""
+    elements: list[Element] = []
+    found: list[Block] = []
+    stack: list[tuple[str, int, bool]] = []  # open block elements: tag, number, and whether the tag sets them apart
     text: list[str] = []
-    at, apart = 0, False
+    at, linked, link = 0, 0, False
 
     def end() -> None:
+        nonlocal linked
         line = " ".join(entities.unescape("".join(text)).split())
-        if line and not apart:
-            found.append(("/".join(tag for tag, _ in stack), line))
+        if line and not (stack and stack[-1][2]):
+            found.append(Block(stack[-1][1] if stack else -1, line, linked))
         text.clear()
+        linked = 0
 
     def cut(depth: int) -> None:
-        nonlocal apart
         end()
         del stack[depth:]
-        apart = bool(stack) and stack[-1][1]
 
     while match := _TOKEN.search(page, at):
         text.append(page[at:match.start()])
+        linked += link * len(text[-1])
         at = match.end()
         closing, tag = match[1], (match[2] or "").lower()
         if not tag:
@@ -82,8 +110,10 @@ def blocks(page: str) -> list[tuple[str, str]]:
         if tag in INLINE:
             if tag == "br":
                 text.append(" ")
-            elif not closing and match[3] and _marked(match[3]) and (close := re.compile(rf"</{tag}\s*>", re.I).search(page, at)):
+            elif not closing and match[3] and _marks(match[3]) and (close := re.compile(rf"</{tag}\s*>", re.I).search(page, at)):
                 at = close.end()
+            elif tag == "a":
+                link = not closing
             continue
         if closing:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
@@ -100,27 +130,90 @@ def blocks(page: str) -> list[tuple[str, str]]:
         cut(depth)
         if tag in VOID:
             continue
-        inside = any(name in ("article", "main") for name, _ in stack)
-        apart = apart or tag in APART or (tag == "header" and not inside) or bool(match[3] and tag not in ("html", "body") and _marked(match[3]))
-        stack.append((tag, apart))
+        inside = any(name in ("article", "main") for name, _, _ in stack)
+        apart = bool(stack and stack[-1][2]) or tag in APART or (tag == "header" and not inside)
+        parent = stack[-1][1] if stack else -1
+        stack.append((tag, len(elements), apart))
+        elements.append(Element(tag, parent, f"{elements[parent].path}/{tag}" if stack[1:] else tag,
+                                _marks(match[3]) if match[3] and tag not in ("html", "body") else frozenset()))
     text.append(page[at:])
     end()
-    return found
+    for block in found:
+        if block.element >= 0:
+            elements[block.element].size += len(block.line)
+    for element in reversed(elements):
+        if element.parent >= 0:
+            elements[element.parent].size += element.size
+    return elements, found
+
 
+def _marks(attributes: str) -> frozenset[str]:
+    """Words of class, id and role that set an element apart; ``no-sidebar`` or ``has-ads`` describe a layout."""
+    labels = _LABEL.findall(attributes)
+    return APART_WORDS.intersection(part for label in labels for part in _PARTS.findall(_LAYOUT.sub("", label.lower())))
 
-def _marked(attributes: str) -> bool:
-    return any(not APART_WORDS.isdisjoint(_PARTS.findall(label.lower())) for label in _LABEL.findall(attributes))
+
+def _around(elements: list[Element], number: int) -> Iterator[int]:
+    """The element and those around it, from the inside out."""
+    while number >= 0:
+        yield number
+        number = elements[number].parent
+
+
+def _centres(elements: list[Element], total: int) -> list[int]:
+    """The main element and the article of the page, as far as it has them.
+
+    Readers' comments and teasers of other pages are often article elements too: those in a
+    discussion come last, and one with little of the remaining text is no centre.
+    """
+    talk: list[bool] = []
+    for element in elements:
+        talk.append(not TALK.isdisjoint(element.words) or (element.parent >= 0 and talk[element.parent]))
+    said = sum(e.size for e, inner in zip(elements, talk, strict=True)
+               if inner and (e.parent < 0 or not talk[e.parent]))
+    centres = []
+    for tag in ("main", "article"):
+        of_tag = [k for k, e in enumerate(elements) if e.tag == tag and e.size]
+        best = max(of_tag, key=lambda k: (not talk[k], elements[k].size), default=None)
+        if best is not None and elements[best].size >= CENTRE * (total - said) and not (centres and talk[best]):
+            centres.append(best)
+    return centres
+
+
+def _set_apart(elements: list[Element], found: list[Block], centres: list[int]) -> set[int]:
+    """Elements that their words set apart.
+
+    Words don't count on an element that is or holds a centre or, on a page without one, more text
+    than is left outside such elements.
+    """
+    apart = {k for k, e in enumerate(elements) if e.words and e.size}
+    if not apart:
+        return apart
+    holding = {k for centre in centres for k in _around(elements, centre)}
+    apart -= holding
+    if not centres:
+        for number in sorted(apart, key=lambda k: (-elements[k].size, k)):
+            if apart.isdisjoint(_around(elements, elements[number].parent)):
+                left = sum(len(b.line) for b in found if apart.isdisjoint(_around(elements, b.element)))
+                if elements[number].size <= left:
+                    break  # nor do smaller ones hold more
+                apart.remove(number)
+    return apart
 
 
 def main_text(page: str | None) -> str:
     """The blocks on content paths, one per line."""
-    found = blocks(page or "")
+    elements, found = parse(page or "")
+    centres = _centres(elements, sum(len(b.line) for b in found))
+    apart = _set_apart(elements, found, centres)
+    if apart:
+        found = [b for b in found if apart.isdisjoint(_around(elements, b.element))]
     if not found:
         return ""
     numbers: dict[str, int] = {}
-    path = np.array([numbers.setdefault(name, len(numbers)) for name, _ in found])
-    size = np.array([len(line) for _, line in found], float)
-    stops = np.array([len(_STOPS.findall(line)) for _, line in found], float)
+    path = np.array([numbers.setdefault(elements[b.element].path if b.element >= 0 else "", len(numbers)) for b in found])
+    size = np.array([len(b.line) for b in found], float)
+    stops = np.array([len(_STOPS.findall(b.line)) for b in found], float)
     count = np.bincount(path)
     value = np.ones(len(found))
     for amount in (size, 1 + stops):
@@ -129,7 +222,7 @@ def main_text(page: str | None) -> str:
         value *= np.bincount(path, ratio)[path] / count[path]
     value = np.sqrt(value)
     keep = value >= SHARE * (value * size).sum() / size.sum()
-    return "\n".join(line for (_, line), kept in zip(found, keep, strict=True) if kept)
+    return "\n".join(b.line for b, kept in zip(found, keep, strict=True) if kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

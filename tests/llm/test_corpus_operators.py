@@ -142,6 +142,17 @@ def test_main_text():
     assert main_text(None) == main_text("") == main_text("<script>var a = '<p>x</p>'</script>") == ""
 
 
+def test_marked_elements_that_hold_the_article():
+    text = "<h1>Title</h1><p>This is the text, and it goes on. It has two sentences.</p>"
+    plain = "Title\nThis is the text, and it goes on. It has two sentences."
+    talk = '<div id="comments"><article><p>A reader writes, at far greater length than the text. ' + "And on. " * 40 + "</p></article></div>"
+    for start, end in (('<div class="content no-sidebar"><article>', "</article></div>"), ('<main class="has-sidebar">', "</main>"),
+                       ('<article class="post social">', "</article>"), ('<div class="search related"><main>', "</main></div>")):
+        assert main_text(f'<body>{start}{text}{end}<div class="sidebar"><p>Other things.</p></div>{talk}') == plain
+    assert main_text(f'<body><div class="share page">{text}</div><div class="ad">Buy this.</div>') == plain
+    assert main_text(f'<body><div>{text}</div><div class="related"><article>More</article></div>') == plain
+
+
 def test_held_out_accuracy(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     languages = jobs.document_languages(spark, sf001).join(docs, "doc_id").where("held_out").collect()
