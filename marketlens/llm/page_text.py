@@ -3,7 +3,8 @@
 A page is a row of text blocks, each at the end of a path of block tags. For every path, text
 length and punctuation per block are summed up; both ratios are smoothed over the page, so that a
 short paragraph or headline among long ones gains and a lone link list loses, and fused into one
-value. Paths above a share of the page's typical value are content, with all their blocks.
+value. Paths above a share of the page's typical value are content, with all their blocks. A table
+or list counts as one block, and all of the page's article element is content.
 """
 
 from __future__ import annotations
@@ -43,6 +44,7 @@ APART_WORDS = frozenset(
 TALK = frozenset("comment comments discussion disqus replies".split())
 # The page's main or article element holds at least this share of the text outside discussions.
 CENTRE = 0.1
+LISTS = frozenset("table ul ol dl".split())
 # What an opening tag ends, if it is open in the same container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -201,8 +203,33 @@ def _set_apart(elements: list[Element], found: list[Block], centres: list[int])
     return apart
 
 
+def _lists(elements: list[Element], found: list[Block]) -> dict[int, int]:
+    """The outermost table or list around each element that is in one, if it reads as text.
+
+    Tables with most of their text in inner tables lay out a page, and lists mostly of links lead
+    to other pages.
+    """
+    inner = [0] * len(elements)
+    for element in elements:
+        if element.tag == "table":
+            outer = next((k for k in _around(elements, element.parent) if elements[k].tag == "table"), None)
+            if outer is not None:
+                inner[outer] += element.size
+    whole: dict[int, int] = {}
+    for number, element in enumerate(elements):
+        if element.parent in whole:
+            whole[number] = whole[element.parent]
+        elif element.tag in LISTS and 2 * inner[number] <= element.size:
+            whole[number] = number
+    linked: dict[int, int] = {}
+    for block in found:
+        if block.element in whole:
+            linked[whole[block.element]] = linked.get(whole[block.element], 0) + block.linked
+    return {k: top for k, top in whole.items() if 2 * linked.get(top, 0) <= elements[top].size}
+
+
 def main_text(page: str | None) -> str:
-    """The blocks on content paths, one per line."""
+    """The blocks of the page's article and those on content paths, one per line."""
     elements, found = parse(page or "")
     centres = _centres(elements, sum(len(b.line) for b in found))
     apart = _set_apart(elements, found, centres)
@@ -210,19 +237,26 @@ def main_text(page: str | None) -> str:
         found = [b for b in found if apart.isdisjoint(_around(elements, b.element))]
     if not found:
         return ""
+    whole = _lists(elements, found)
     numbers: dict[str, int] = {}
-    path = np.array([numbers.setdefault(elements[b.element].path if b.element >= 0 else "", len(numbers)) for b in found])
-    size = np.array([len(b.line) for b in found], float)
-    stops = np.array([len(_STOPS.findall(b.line)) for b in found], float)
+    units: dict[tuple[bool, int], int] = {}  # a table or list is judged as one block
+    unit = np.array([units.setdefault((b.element in whole, whole.get(b.element, k)), len(units)) for k, b in enumerate(found)])
+    first = np.unique(unit, return_index=True)[1]
+    tops = [whole.get(found[k].element, found[k].element) for k in first]
+    path = np.array([numbers.setdefault(elements[top].path if top >= 0 else "", len(numbers)) for top in tops])
+    size = np.bincount(unit, [len(b.line) for b in found])
+    stops = np.bincount(unit, [len(_STOPS.findall(b.line)) for b in found])
     count = np.bincount(path)
-    value = np.ones(len(found))
+    value = np.ones(len(units))
     for amount in (size, 1 + stops):
         ratio = (np.bincount(path, amount) / count)[path]
         ratio = np.convolve(np.pad(ratio, 2, mode="edge"), SMOOTH, "valid")
         value *= np.bincount(path, ratio)[path] / count[path]
     value = np.sqrt(value)
-    keep = value >= SHARE * (value * size).sum() / size.sum()
-    return "\n".join(b.line for b, kept in zip(found, keep, strict=True) if kept)
+    keep = (value >= SHARE * (value * size).sum() / size.sum())[unit]
+    centre = centres[-1] if centres else None
+    return "\n".join(b.line for b, kept in zip(found, keep, strict=True)
+                     if kept or (centre is not None and centre in _around(elements, b.element)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

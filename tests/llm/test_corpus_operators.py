@@ -153,6 +153,18 @@ def test_marked_elements_that_hold_the_article():
     assert main_text(f'<body><div>{text}</div><div class="related"><article>More</article></div>') == plain
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_long_tables_and_lists_stay(around):
+    lines = ["This sentence has about fifty characters, all told. " * 10] * 12
+    cells = [f"cell{i:02}" for i in range(90)]
+    table = "<table>" + "".join(f"<tr><td>{a}<td><p>{b}</p></tr>" for a, b in zip(cells[::2], cells[1::2])) + "</table>"
+    items = "<ul>" + "".join(f"<li>{cell}</li>" for cell in cells) + "</ul>"
+    menu = "<div><ul>" + "".join(f'<li><a href="/{cell}">{cell}</a></li>' for cell in cells) + "</ul></div>"
+    body = "".join(f"<p>{line}</p>" for line in lines)
+    assert main_text(f"<body>{menu}<{around}>{body}{table}{body}{items}</{around}>").split("\n") == \
+        [line.strip() for line in lines] + cells + [line.strip() for line in lines] + cells
+
+
 def test_held_out_accuracy(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     languages = jobs.document_languages(spark, sf001).join(docs, "doc_id").where("held_out").collect()
