@@ -2,8 +2,8 @@
 
 Every text becomes a template: numbers, capitalised words and units of measure give way to a
 typed placeholder. Windows of template words are joined by hash; a shared window lays document
-and question side by side. That alignment counts if the templates agree over a long enough run
-and the slots in it are consistent: a value of the question that occurs twice must have one
+and question side by side. That alignment counts if the templates agree over a long enough run,
+or in most words with some put in, left out or changed, and the slots in it are consistent: a value of the question that occurs twice must have one
 counterpart in the document.
 """
 
@@ -11,17 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from marketlens.session import stored
 
-WINDOW = 8
-# Words between the windows looked up in a document. Questions are indexed at every word, so a
-# shared run of WINDOW + STEP - 1 words always holds a shared window.
-STEP = 4
-SHORTEST = WINDOW + STEP - 1
-# Words in a row that must agree, or all words of a shorter question.
-RUN = 13
-# Ordinary words that an indexed window must hold besides its placeholders.
+# Words of a window for questions of at least LONG words and for shorter ones. With one word changed,
+# LONG words still hold a whole window.
+WINDOW, SMALL, LONG = 8, 4, 17
+# Words in a row that must agree, or this share of a question's words with gaps between them. Questions
+# under SHORTEST words must agree as a whole.
+RUN, SHARE, SHORTEST = 13, 0.8, 11
+# Words that may be put in or left out at a place, and words that must agree to go on behind it.
+MOVED, AGAIN = 3, 3
+# Ordinary words that a question needs for its placeholders to be filled otherwise.
 ORDINARY = 4
 
 NUMBER, NAME, UNIT = 1, 2, 3
@@ -37,9 +39,15 @@ UNITS = (
 )
 
 
+# Scripts that don't part words: each character counts as one.
+_UNPARTED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_REST = rf"[\p{{L}}\p{{M}}&&[^{_UNPARTED}]]"
+_WORD = rf"\p{{Lu}}{_REST}*(?:\s+\p{{Lu}}{_REST}*)*|[{_UNPARTED}]|{_REST}+|\p{{Nd}}+(?:[.,]\p{{Nd}}+)*"
+
+
 def words(text: Column) -> Column:
-    """Numbers (with their separators) and runs of letters, in order."""
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+|\p{Nd}+(?:[.,]\p{Nd}+)*"), F.lit(0))
+    """Numbers (with their separators) and runs of letters, in order; capitalised words in a row are one."""
+    return F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))
 
 
 def _kind(word: Column) -> Column:
@@ -52,12 +60,15 @@ def _kind(word: Column) -> Column:
         .otherwise(F.xxhash64(word)).cast("long")
 
 
-def _windows(template: Column, step: int) -> Column:
-    """Place (from 1) and hash of a window of template words at every ``step`` words."""
-    last = F.size(template) - WINDOW + 1
-    return F.when(last >= 1, F.transform(
-        F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(step)),
-        lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(template, i, WINDOW)).alias("window"))))
+def _slot(kind: Column) -> Column:
+    return kind.between(NUMBER, UNIT)
+
+
+def _windows(template: Column, size: int) -> Column:
+    """Place (from 1) and hash of the window at every template word."""
+    last = F.size(template) - size + 1
+    return F.when(last >= 1, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.struct(
+        i.alias("at"), F.xxhash64(*[F.get(template, i + k) for k in range(-1, size - 1)]).alias("window")))).otherwise(F.array())
 
 
 def _longest_run(pairs: Column) -> Column:
@@ -73,44 +84,97 @@ def _longest_run(pairs: Column) -> Column:
     return F.aggregate(pairs, start, step)
 
 
+def _places(theirs: Column, ours: Column) -> Column:
+    """For each word of the question its place (from 1) in ``ours``, 0 if it has none.
+
+    ``ours`` starts ``MOVED`` words before the question would. The walk stays in step while words
+    agree, and elsewhere moves up to ``MOVED`` words to where the next ``AGAIN`` agree.
+    """
+    size = F.size(theirs)
+    moves = sorted(range(2 * MOVED + 1), key=lambda m: abs(m - MOVED))
+
+    def step(state: Column, i: Column) -> Column:
+        def agree(move: Column, length: int) -> Column:
+            return (i + move + length - 1 <= F.size(ours)) & (i + length - 1 <= size) & \
+                (F.slice(theirs, i, length) == F.slice(ours, i + move, length))
+        move = F.when(agree(state["move"], 1), state["move"])
+        for other in moves:
+            move = move.when(agree(F.lit(other), AGAIN), F.lit(other))
+        return F.struct(F.coalesce(move, state["move"]).alias("move"),
+                        F.concat(state["places"], F.array(F.coalesce(i + move, F.lit(0)))).alias("places"))
+    start = F.struct(F.lit(MOVED).alias("move"), F.array().cast("array<int>").alias("places"))
+    return F.aggregate(F.sequence(F.lit(1), size), start, step, lambda state: state["places"])
+
+
+def _consistent(slots: Column) -> Column:
+    """Whether each value of the question has one counterpart; of names in a row the last one counts."""
+    def last(value: Column) -> Column:
+        return F.substring_index(value, " ", -1)
+
+    def alike(x: Column, y: Column) -> Column:
+        return (last(x["theirs"]) != last(y["theirs"])) | x["ours"].contains(y["ours"]) | y["ours"].contains(x["ours"])
+    return F.forall(slots, lambda x: F.forall(slots, lambda y: alike(x, y)))
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark question that it holds.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other
-    columns are ignored. Returns ``doc_id``, ``item_id``, ``matched_words`` (length of the
-    matched stretch) and ``changed_slots`` (placeholders filled otherwise than in the question;
-    0 for a plain copy). Null and empty texts match nothing, nor do questions under ``SHORTEST``
-    words. Rows without an id can't be reported. Repeated rows are reported once.
+    columns are ignored. Returns ``doc_id``, ``item_id``, ``matched_words`` (how many words of the
+    question agree) and ``changed_slots`` (placeholders filled otherwise than in the question;
+    0 for a plain copy). Null and empty texts match nothing. A question under ``SMALL`` words, or
+    without an ordinary word, says too little within a text and only matches a document that has the
+    same words and no more. Rows without an id can't be reported. Repeated rows are reported once.
     """
-    items = benchmark.where("item_id IS NOT NULL").select("item_id", words(F.col("text")).alias("said")).distinct() \
-        .where(F.size("said") >= SHORTEST).withColumn("template", F.transform("said", _kind))
-    index = items.select("item_id", "template", F.explode(_windows(F.col("template"), 1)).alias("w")) \
-        .where(F.size(F.filter(F.slice("template", F.col("w.at"), WINDOW), lambda x: ~x.between(NUMBER, UNIT))) >= ORDINARY)
-    index = stored(index.select("item_id", "w.window", F.col("w.at").alias("item_at")), "benchmark_windows")
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    asked = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL")
+    items = asked.select("item_id", "text").union(asked.select("item_id", F.lower("text")))  # for copies in lower case
+    items = items.select("item_id", words(F.col("text")).alias("said")).distinct().where(F.size("said") > 0) \
+        .withColumn("template", F.transform("said", _kind)).withColumn("version", F.xxhash64("said"))
+    items = stored(items.withColumn("ordinary", F.size(F.filter("template", lambda x: ~_slot(x)))), "questions")
+    size = F.when(F.size("template") >= LONG, WINDOW).otherwise(SMALL)
+    index = items.select("item_id", "version", "template", size.alias("size"), F.explode(
+        F.when(F.size("template") >= LONG, _windows(F.col("template"), WINDOW)).otherwise(_windows(F.col("template"), SMALL))).alias("w")) \
+        .withColumn("plain", F.size(F.filter(F.slice("template", F.col("w.at"), F.col("size")), lambda x: ~_slot(x))))
+    most = F.max("plain").over(Window.partitionBy("item_id", "version"))
+    index = index.withColumn("most", most).where("plain > 0 AND plain >= least(most, size / 2)")
+    index = stored(index.select("item_id", "version", "w.window", F.col("w.at").alias("item_at")), "benchmark_windows")
+    template = F.col("template")
     seen = texts.select("doc_id", F.transform(words(F.col("text")), _kind).alias("template")) \
-        .select("doc_id", F.explode(_windows(F.col("template"), STEP)).alias("w")) \
+        .select("doc_id", F.explode(F.concat(_windows(template, WINDOW), _windows(template, SMALL))).alias("w")) \
         .select("doc_id", "w.window", F.col("w.at").alias("doc_at"))
-    found = seen.join(index, "window") \
-        .select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
+    # Questions are few beside the windows of all documents, which must not be shuffled.
+    found = seen.join(F.broadcast(index), "window") \
+        .select("doc_id", "item_id", "version", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
     found = stored(found, "aligned_questions")
-    sides = found.join(texts, "doc_id").join(items.select("item_id", "said"), "item_id") \
-        .withColumn("skip", F.greatest(F.lit(0), -F.col("shift"))) \
-        .withColumn("theirs", F.slice("said", F.col("skip") + 1, F.size("said"))) \
-        .withColumn("ours", F.slice(words(F.col("text")), F.col("skip") + F.col("shift") + 1, F.size("theirs"))) \
-        .select("doc_id", "item_id", "said", "theirs", "ours")
-    sides = stored(sides, "aligned_words") \
-        .withColumn("pairs", F.slice(F.arrays_zip("theirs", "ours"), 1, F.size("ours")))
-    sides = stored(sides.select("doc_id", "item_id", F.size("said").alias("words"), "pairs",
-                                _longest_run(F.col("pairs")).alias("run")), "agreeing_runs") \
-        .where(F.col("run.length") >= F.least(F.lit(RUN), F.col("words")))
-    agreed = F.slice("pairs", F.col("run.end") - F.col("run.length") + 1, F.col("run.length"))
-    slots = F.array_distinct(F.filter(agreed, lambda x: _kind(x["theirs"]).between(NUMBER, UNIT)))
-    sides = sides.withColumn("slots", slots) \
-        .where(F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda x: x["theirs"]))))
-    return sides.groupBy("doc_id", "item_id").agg(
-        F.max("run.length").alias("matched_words"),
-        F.min(F.size(F.filter("slots", lambda x: x["theirs"] != x["ours"]))).alias("changed_slots"))
+    first = F.col("shift") + 1 - MOVED  # place in the document where the compared stretch starts
+    sides = found.join(texts, "doc_id").join(items, ["item_id", "version"]) \
+        .withColumn("ours", F.concat(F.array_repeat(F.lit(""), F.greatest(F.lit(0), 1 - first)), F.slice(
+            words(F.col("text")), F.greatest(F.lit(1), first), F.size("said") + 2 * MOVED - F.greatest(F.lit(0), 1 - first)))) \
+        .select("doc_id", "item_id", "said", "template", "ordinary", "ours")
+    sides = stored(sides.distinct(), "aligned_words").withColumn("kinds", F.transform("ours", _kind))
+    straight = F.slice(F.arrays_zip(F.col("said").alias("theirs"), F.slice("ours", MOVED + 1, F.size("said")).alias("ours")),
+                       1, F.greatest(F.lit(0), F.size("ours") - MOVED))
+    sides = stored(sides.select("doc_id", "item_id", "said", "ours", "ordinary", straight.alias("pairs"),
+                                _places(template, F.col("kinds")).alias("places")), "compared_words") \
+        .withColumn("run", _longest_run(F.col("pairs")))
+    agreed = F.filter(F.zip_with("said", "places", lambda word, at: F.struct(
+        word.alias("theirs"), F.when(at > 0, F.get("ours", at - 1)).alias("ours"))), lambda x: x["ours"].isNotNull())
+    run = F.slice("pairs", F.col("run.end") - F.col("run.length") + 1, F.col("run.length"))
+    count = F.size("said")
+    enough = F.size("agreed") >= F.when(count < SHORTEST, count).otherwise(SHARE * count)
+    sides = sides.withColumn("agreed", agreed) \
+        .select("doc_id", "item_id", "ordinary", F.explode(F.array(
+            F.when(enough, F.col("agreed")), F.when(F.col("run.length") >= RUN, run))).alias("agreed")).where("agreed IS NOT NULL")
+    slots = F.array_distinct(F.filter("agreed", lambda x: _slot(_kind(x["theirs"]))))
+    changed = F.size(F.filter("slots", lambda x: x["theirs"] != x["ours"]))
+    sides = stored(sides.select("doc_id", "item_id", "ordinary", F.size("agreed").alias("matched"), slots.alias("slots")), "agreeing_words") \
+        .withColumn("changed", changed).where(_consistent(F.col("slots")) & ((F.col("ordinary") >= ORDINARY) | (F.col("changed") == 0)))
+    whole = items.where((F.size("said") < SMALL) | (F.col("ordinary") == 0)).select("item_id", "version", F.size("said").alias("matched"))
+    same = texts.select("doc_id", F.xxhash64(words(F.col("text"))).alias("version")).join(F.broadcast(whole), "version")
+    return sides.select("doc_id", "item_id", "matched", "changed") \
+        .union(same.select("doc_id", "item_id", "matched", F.lit(0))) \
+        .groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched_words"), F.min("changed").alias("changed_slots"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

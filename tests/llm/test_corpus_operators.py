@@ -72,6 +72,18 @@ def test_reparameterised_questions(spark):
     assert sorted((r.doc_id, r.item_id, r.changed_slots > 0) for r in found.collect()) == [(1, 9, False), (2, 9, True)]
 
 
+def test_short_and_edited_questions(spark):
+    items = ["Alice, Bob, Carol, Dave and Erin have 3, 5, 7, 9 and 11 marbles", "Why do cats purr at night?", "小明有三个苹果他又买了两个现在一共有几个",
+             "A farmer named Miller walks along the river and counts all the ducks that swim near the old bridge", "What is 2 + 2?", "Why?"]
+    docs = [*items, items[0].replace("Bob", "Zoe"), f"so {items[1]} then", f"他问{items[2]}吗", items[3].lower(), items[3].replace("Miller", "Anna Lena Smith"),
+            items[3].replace("counts all", "slowly counts nearly all"), items[3].replace("and counts", "but counts"), "What is 3 + 9?", "Why? Nobody knows.",
+            "A farmer walks to the old bridge and sees no ducks there at all"]
+    found = decontamination.benchmark_matches(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                                              spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == \
+        [*((i, i) for i in range(6)), (6, 0), (7, 1), (8, 2), (9, 3), (10, 3), (11, 3), (12, 3)]
+
+
 def test_shards_match_the_mixture(spark):
     docs = spark.createDataFrame(made_docs(), DOC)
     rows = sharding.interleaved_shards(docs, shards=4).collect()
