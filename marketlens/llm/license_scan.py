@@ -100,7 +100,7 @@ def license_notices(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICE
 
     ``docs`` has ``doc_id`` and ``text``. Returns ``doc_id``, ``license`` (the name that ``notices``
     gives) and ``containment`` (share of the notice's word triples found). Where similar notices match
-    the same place, only the best stays, the longer one on a tie. Null and empty texts give no row, repeated
+    the same place, only the one stays that has most triples found over those missing. Null and empty texts give no row, repeated
     documents are reported once each, and other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +109,7 @@ def license_notices(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICE
             rows: dict[tuple[int, str], float] = {}
             taken: dict[int, list[tuple[int, int]]] = {}
             found = known.find(*_triples(batch.column("text")))
-            for text, number, at, part in sorted(found, key=lambda f: (f[0], -f[3], -len(known.sets[f[1]]))):
+            for text, number, at, part in sorted(found, key=lambda f: (f[0], (1 - 2 * f[3]) * len(known.sets[f[1]]), f[1])):
                 span = (at, at + len(known.sets[number]))
                 if all(span[1] <= a or b <= span[0] for a, b in taken.setdefault(text, [])):
                     taken[text].append(span)

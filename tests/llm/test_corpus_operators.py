@@ -134,6 +134,24 @@ def test_licences(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(1, "Apache-2.0"), (4, "CC-BY-NC-4.0"), (4, "MIT")]
 
 
+def test_related_licences_are_told_apart(spark):
+    gnu = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} General Public License "
+           "as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version.")
+    clauses = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+        conditions are met: * Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+        disclaimer. * Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+        disclaimer in the documentation and/or other materials provided with the distribution. """
+    third = """* Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from this
+        software without specific prior written permission. """
+    warranty = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES'
+    texts = {"AGPL-3.0-or-later": gnu.format("program", ":", "Affero", ",", 3), "LGPL-3.0-or-later": gnu.format("program", ":", "Lesser", ",", 3),
+             "LGPL-2.1-or-later": gnu.format("library", ";", "Lesser", ";", 2.1), "GPL-3.0-or-later": gnu.format("program", ":", "", ",", 3),
+             "GPL-2.0-or-later": gnu.format("program", ";", "", ";", 2), "BSD-2-Clause": clauses + warranty, "BSD-3-Clause": clauses + third + warranty}
+    docs = [(i, f"Some words before. {text} Some words after.") for i, text in enumerate(texts.values())]
+    found = license_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts))
+
+
 def test_ids_equal_the_library_and_decode(spark):
     texts = [None, "", " ", "  a b ", "\n\tx", "你好 мир é́ 😀", "a" * 300, "<s></s><0x41>", "\x00a b",
              "Tokenization of internationalisation, responsibilities  and 1,000.5 %%% $$$"]
