@@ -21,7 +21,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told, such as those without a letter."""
+    """Drop documents in none of the corpus's languages, such as random letters or signs."""
     return language_id.keep_identified(docs, language_id.learn_languages(docs, default_model()))
 
 

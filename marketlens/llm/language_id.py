@@ -24,6 +24,9 @@ from marketlens.llm.text_arrays import chunks, span_hashes, text_bytes, word_spa
 UNKNOWN = "und"
 # Probability of a character that the vocabulary lacks, the same in all languages.
 RARE = 1e-7
+# How far a text's log probability per character may lie below that of its language, and how much
+# further it may for one character; that share falls with the root of the length.
+FAR, LOOSE = 2.5, 5.0
 # Longer runs of letters are scored in parts of this many bytes.
 PART = 60
 # Keeps forward sums of long words within the range of doubles.
@@ -38,11 +41,15 @@ _LOWER[65:91] += 32
 
 @dataclass
 class LanguageModel:
-    """Languages, the vocabulary's path and the piece probabilities (pieces by languages)."""
+    """Languages, the vocabulary's path, the piece probabilities (pieces by languages) and what is usual.
+
+    ``usual`` is the log probability per character of the texts that each language was learned from.
+    """
 
     languages: list[str]
     pieces: str
     probabilities: np.ndarray
+    usual: np.ndarray
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -102,10 +109,11 @@ def learn_languages(docs: DataFrame, pieces: str, per_language: int = 3000) -> L
     counts = sample.mapInArrow(count, "lang string, piece long, n long") \
         .groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas()  # at most vocabulary by languages
     languages = sorted(counts["lang"].unique())
-    size = len(Pieces(pieces).texts)
-    table = np.full((size, len(languages)), 0.1)
-    table[counts["piece"], np.searchsorted(languages, counts["lang"])] += counts["n"]
-    return LanguageModel(languages, pieces, table / table.sum(axis=0, keepdims=True))
+    letters = np.array([len(p.replace(SPACE, "")) for p in Pieces(pieces).texts])
+    found = np.zeros((len(letters), len(languages)))
+    found[counts["piece"], np.searchsorted(languages, counts["lang"])] = counts["n"]
+    chances = (found + 0.1) / (found + 0.1).sum(axis=0, keepdims=True)
+    return LanguageModel(languages, pieces, chances, (found * np.log(chances)).sum(axis=0) / np.maximum(letters @ found, 1))
 
 
 def word_scores(matcher: Pieces, chances: np.ndarray, chars: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -139,7 +147,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return rows.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, names, scores in _identified(batches, model):
+        for batch, names, scores, _ in _identified(batches, model):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)],
                                              names=["doc_id", "lang_pred", "score"])
 
@@ -147,16 +155,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` that have a language, with all their columns; all if none was learned."""
+    """The rows of ``docs`` in a learned language, with all their columns; all if none was learned.
+
+    Texts without a letter go, as do those far less probable in their best language than its own texts
+    are: random letters, and languages that the model has not learned.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, names, _ in _identified(batches, model):
-            yield batch.filter(pa.array(names != UNKNOWN))
+        for batch, names, _, likely in _identified(batches, model):
+            yield batch.filter(pa.array((names != UNKNOWN) & likely))
     return docs.mapInArrow(run, docs.schema) if model.languages else docs
 
 
 def _identified(batches: Iterator[pa.RecordBatch],
-                model: LanguageModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Each chunk of the batches with the language and score of its texts."""
+                model: LanguageModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each chunk of the batches with the language and score of its texts, and whether they read like it."""
     matcher, memory = Pieces(model.pieces), WordMemory()
     long = np.array([len(p) for p in matcher.texts])
     chances = np.append(model.probabilities * _SCALE ** long[:, None],
@@ -182,7 +194,10 @@ def _identified(batches: Iterator[pa.RecordBatch],
         lettered = np.bincount(owner, ~_outside_ascii(data, starts, ends), minlength=batch.num_rows) > 0
         for row in np.flatnonzero(~lettered):
             lettered[row] = any(map(str.isalpha, batch.column("text")[row].as_py() or ""))
-        yield (batch, names[np.where(lettered, best, len(names) - 1)], np.where(lettered, chance, 0.0))
+        begun = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+        length = np.maximum(np.bincount(owner, begun[ends] - begun[starts], minlength=batch.num_rows), 1)
+        likely = sums.max(axis=1) / length >= model.usual[best] - FAR - LOOSE / np.sqrt(length)
+        yield (batch, names[np.where(lettered, best, len(names) - 1)], np.where(lettered, chance, 0.0), likely)
 
 
 def _outside_ascii(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -204,6 +204,18 @@ def test_held_out_accuracy(spark, sf001):
     assert sum(r.quality == r.predicted for r in quality) >= 0.95 * len(quality)
 
 
+def test_texts_in_no_learned_language_go(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    model = language_id.learn_languages(docs.where("doc_id % 3 <> 0"), default_model())
+    clean = docs.where("doc_id % 3 = 0 AND text RLIKE '[a-zA-Z]'")
+    kept = {r.lang: r["count"] for r in language_id.keep_identified(clean, model).groupBy("lang").count().collect()}
+    assert kept == {r.lang: r["count"] for r in clean.groupBy("lang").count().collect()} and len(kept) == 4
+    draw = random.Random(2)
+    noise = " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40))
+    other = ["Это предложение написано на русском языке, и в нём больше ничего нет.", "这个句子是用中文写的，没有别的内容。", noise, "123 !!"]
+    assert language_id.keep_identified(spark.createDataFrame([(i, t, None) for i, t in enumerate(other)], docs.schema), model).count() == 0
+
+
 def test_models_without_training_rows(spark):
     docs = spark.createDataFrame([(1, "text", None, None, 1), (2, None, None, None, 1)], DOC)
     model = language_id.learn_languages(docs, default_model())
