@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
@@ -28,8 +28,8 @@ from marketlens.session import stored
 
 # 32 bands of 4 slots: a pair of similarity 0.8 shares no band with probability 5e-8.
 BANDS, ROWS = 32, 4
-# Shingles on one side of a block of comparisons.
-BLOCK = 250_000
+# Shingles and documents on one side of a block of comparisons.
+BLOCK, BLOCK_DOCS = 250_000, 3000
 _STEP_BITS, _VALUE_BITS = np.uint64(24), np.uint64(40)
 
 
@@ -181,20 +181,32 @@ def _linked(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> Data
     return stored(found.distinct(), "links")
 
 
+def _open_centres(members: DataFrame) -> DataFrame:
+    """Centres with members (``centre``, ``component``, ``n_shingles``) of several groups.
+
+    Gives the largest group (``main``) and into how many blocks all members (``rows``) and those
+    outside the largest group (``columns``) are dealt.
+    """
+    def blocks(docs: Column, shingles: Column) -> Column:
+        return F.greatest(F.ceil(shingles / BLOCK), F.ceil(docs / BLOCK_DOCS)).cast("int")
+
+    return members.groupBy("centre", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles")) \
+        .groupBy("centre").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups"),
+                               F.sum("n").alias("docs"), F.sum("shingles").alias("all"),
+                               F.max(F.struct("n", "component", "shingles")).alias("top")) \
+        .where("groups > 1") \
+        .select("centre", "main", blocks(F.col("docs"), F.col("all")).alias("rows"),
+                blocks(F.col("docs") - F.col("top.n"), F.col("all") - F.col("top.shingles")).alias("columns"))
+
+
 def _compare_outsiders(texts: DataFrame, around: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between members of one centre (``node``, ``centre``, ``n_shingles``) from different groups.
 
     Members outside a centre's largest group meet all its members. Both sides are dealt into blocks
-    of about ``BLOCK`` shingles, and each pair of blocks is compared on its own.
+    of about ``BLOCK`` shingles or ``BLOCK_DOCS`` documents at most, and each pair of blocks is compared on its own.
     """
     now = stored(around.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "members")
-    parts = now.groupBy("centre", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles")) \
-        .groupBy("centre").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups"),
-                               F.sum("shingles").alias("all"), F.max(F.struct("n", "component", "shingles")).alias("top")) \
-        .where("groups > 1") \
-        .select("centre", "main", F.ceil(F.col("all") / BLOCK).cast("int").alias("rows"),
-                F.ceil((F.col("all") - F.col("top.shingles")) / BLOCK).cast("int").alias("columns"))
-    open_ = now.join(stored(parts, "open_centres"), "centre")
+    open_ = now.join(stored(_open_centres(now), "open_centres"), "centre")
 
     def side(outer: bool, own: str, other: str) -> DataFrame:
         members = open_.where("component <> main") if outer else open_

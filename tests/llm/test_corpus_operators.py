@@ -72,6 +72,19 @@ def test_reparameterised_questions(spark):
     assert sorted((r.doc_id, r.item_id, r.changed_slots > 0) for r in found.collect()) == [(1, 9, False), (2, 9, True)]
 
 
+def test_many_short_texts_are_compared_in_several_blocks(spark):
+    members = spark.range(20_000).select(F.lit(1).alias("centre"), F.col("id").alias("component"), F.lit(2).alias("n_shingles"))
+    found = near_duplicates._open_centres(members).first()
+    assert 20_000 / found.rows <= 5000 and 20_000 / found.columns <= 5000
+
+
+def test_near_duplicates_over_several_blocks(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"the same words {i // 2} here", None, None, 1) for i in range(60)], DOC)
+    whole = {(r.doc_id, r.component_id) for r in near_duplicates.near_duplicate_groups(docs, 1).collect()}
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 7)
+    assert {(r.doc_id, r.component_id) for r in near_duplicates.near_duplicate_groups(docs, 1).collect()} == whole
+
+
 def test_short_and_edited_questions(spark):
     items = ["Alice, Bob, Carol, Dave and Erin have 3, 5, 7, 9 and 11 marbles", "Why do cats purr at night?", "小明有三个苹果他又买了两个现在一共有几个",
              "A farmer named Miller walks along the river and counts all the ducks that swim near the old bridge", "What is 2 + 2?", "Why?"]
