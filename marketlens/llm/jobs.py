@@ -56,8 +56,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, folder: str, pieces: str | None = None) -> DataFrame:
-    """All documents as ids of a public SentencePiece vocabulary."""
-    return piece_codec.encode_texts(load(spark, folder, "documents"), pieces or default_model())
+    """All documents as ids of a public SentencePiece vocabulary, and whether these decode to the same text."""
+    return piece_codec.encode_and_restore(load(spark, folder, "documents"), pieces or default_model())
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:

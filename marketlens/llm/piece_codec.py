@@ -159,20 +159,47 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     return coded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids")
 
 
-def decode_texts(coded: DataFrame, model: str) -> DataFrame:
-    """The texts (``doc_id``, ``text``) of encoded documents (``doc_id``, ``piece_ids``)."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class Decoder:
+    """Turns lists of ids back into texts."""
+
+    def __init__(self, model: str):
         pieces = Pieces(model)
-        as_bytes = np.array([p.replace(SPACE, " ").encode() for p in pieces.texts], object)
+        as_bytes = [p.replace(SPACE, " ").encode() for p in pieces.texts]
         for value, i in pieces.bytes.items():
             as_bytes[i] = bytes([value])
+        self.as_bytes = pa.array(as_bytes, pa.large_binary())
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        bounds = lists.offsets.to_numpy()
+        found = self.as_bytes.take(lists.values.slice(bounds[0], bounds[-1] - bounds[0]))
+        _, ends, data = found.buffers()
+        at = np.frombuffer(ends, np.int64)[found.offset:][bounds - bounds[0]] if len(found) else np.zeros(len(bounds), np.int64)
+        raw = data.to_pybytes() if len(found) else b""
+        return pa.array([raw[a + 1:b].decode("utf-8", "replace") if there else None
+                         for a, b, there in zip(at[:-1], at[1:], lists.is_valid().to_pylist(), strict=True)], pa.string())
+
+
+def decode_texts(coded: DataFrame, model: str) -> DataFrame:
+    """The texts (``doc_id``, ``text``) of encoded documents (``doc_id``, ``piece_ids``)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = Decoder(model)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = [None if ids.as_py() is None else
-                         b"".join(as_bytes[ids.values.to_numpy()])[1:].decode("utf-8", "replace")
-                         for ids in part.column("piece_ids")]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.string())],
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), decoder.decode(part.column("piece_ids"))],
                                                  names=["doc_id", "text"])
 
     return coded.select("doc_id", "piece_ids").mapInArrow(run, "doc_id long, text string")
+
+
+def encode_and_restore(docs: DataFrame, model: str) -> DataFrame:
+    """As ``encode_texts``, with ``restored``: whether the ids decode to the same text (null for a null text)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = Encoder(model), Decoder(model)
+        for batch in chunks(batches, size=1_000_000):
+            ids = encoder.encode(batch.column("text"))
+            same = pc.equal(decoder.decode(ids), batch.column("text").cast(pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, same], names=["doc_id", "piece_ids", "restored"])
+
+    coded = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, piece_ids array<int>, restored boolean")
+    return coded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "restored")

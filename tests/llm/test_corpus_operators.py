@@ -176,6 +176,14 @@ def test_ids_equal_the_library_and_decode(spark):
     assert dict(back.collect()) == dict(enumerate(texts))
 
 
+def test_encoded_documents_are_restored(spark, sf0001):
+    rows = jobs.encoded_documents(spark, sf0001).select("n_pieces", "restored").collect()
+    assert len(rows) == spark.read.parquet(f"{sf0001}/documents.parquet").count()
+    assert all(r.restored for r in rows if r.restored is not None) and any(r.restored for r in rows)
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "a\u2581b"), (4, " é 😀\n")], "doc_id long, text string")
+    assert {r.doc_id: r.restored for r in piece_codec.encode_and_restore(odd, default_model()).collect()} == {1: None, 2: True, 3: False, 4: True}
+
+
 def test_main_text():
     page = """<html><body class="has-sidebar"><header><h1>Site</h1></header><main><article><header><h2>Title</h2></header>
     <p>First   para &amp; more, with text. It goes on.<p>Be.</p><ul><li>one<li>two, and it is</ul>
