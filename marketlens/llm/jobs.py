@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
-    decontamination, language_id, license_scan, near_duplicates, neighbour_graph, page_text, piece_codec,
+    decontamination, language_id, language_model, license_scan, near_duplicates, neighbour_graph, page_text, piece_codec,
     quality_classifier, sharding, warc_bundles,
 )
 from marketlens.llm.piece_matching import default_model
@@ -76,3 +76,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     graph = neighbour_graph.build_graph(vectors, ids=11)
     queries = vectors.where("vec_id % 100 = 0").select(F.col("vec_id").alias("query_id"), "embedding")
     return neighbour_graph.search(graph, queries)
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model of six sevenths of them."""
+    docs = load(spark, folder, "documents")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = language_model.learn_language_model(docs.where(~apart))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(model.vocabulary.train_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
