@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from marketlens.functions.labels import INSIGHT_FIELDS, PUBLISHED_NAMES, TYPED_BRIDGE_FIELDS
 from marketlens.operators import answers as A
 from marketlens.operators.bridges import typed_bridges
+from marketlens.operators.call_queue import reanalysis_queue as queue_calls
 from marketlens.plans.export_jobs import publish_typed
 from marketlens.session import scratch_path, stored
 from marketlens.sources import files
 from marketlens.sources.tables import load
+from marketlens.streaming.sinks import KeyedStore
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,13 +108,19 @@ def publish_model_insights(spark: SparkSession, folder: str, root: str | None =
         counts, "position int, name string, status string, n_rows bigint, n_articles bigint, n_values bigint")
 
 
+def reanalysis_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles that need a model call now, with the reason and the fetch to send."""
+    return queue_calls(load(spark, folder, "article_pages"), load(spark, folder, "model_responses"))
+
+
 def merge_answer_batches(spark: SparkSession, batches: list[DataFrame], store: str) -> DataFrame:
     """Merge typed answer batches, in order, into the main table stored at ``store``.
 
     Each batch is merged by ``article_id``; a newer answer (``requested_at``, then
     ``response_id``) replaces the stored row, other rows are inserted or kept.
     """
-    from marketlens.operators.upsert import merge_into_store, read_store
+    table = KeyedStore(store, ("article_id",), order=("requested_at", "response_id"))
     for batch in batches:
-        merge_into_store(spark, batch, store, key="article_id")
-    return read_store(spark, store)
+        table.append(batch)
+    table.compact(spark)
+    return table.read(spark)

@@ -12,6 +12,8 @@ from marketlens.operators import enrich as EN
 from marketlens.operators import sketches
 from marketlens.operators.answers import field_entry, parse_responses, accepted
 from marketlens.operators.bridges import typed_bridges
+from marketlens.operators.completion import completed_insights
+from marketlens.plans.answer_jobs import current_answers
 from marketlens.plans.export_jobs import publish_typed
 from marketlens.session import materialized, scratch_path, stored
 from marketlens.sources import files
@@ -147,6 +149,16 @@ def model_free_main(identity: DataFrame, lexicon: DataFrame, aliases: DataFrame)
         F.lit(None).cast("double").alias("relevance_score"))
 
 
+def complete_insight_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """A full insight row for every article; writes ``<out>/main`` and returns it as stored."""
+    out = out or scratch_path(spark, "complete_insights")
+    identity = AR.article_identity(_scraped(spark, folder))
+    made = model_free_main(identity, load(spark, folder, "lexicon_terms"), load(spark, folder, "entity_aliases"))
+    full = completed_insights(made, current_answers(spark, folder))
+    full.write.mode("overwrite").parquet(f"{out}/main")
+    return spark.read.schema(full.schema).parquet(f"{out}/main")
+
+
 def author_output_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Articles, categories and active period per author name."""
     from marketlens.functions.text import split_list_text

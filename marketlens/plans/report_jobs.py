@@ -10,6 +10,7 @@ from marketlens.operators import reports as R
 from marketlens.operators.answers import conform_answers
 from marketlens.operators.answers import current_answers as pick_current
 from marketlens.operators.articles import article_identity
+from marketlens.operators.text_matches import gap_ideas
 from marketlens.plans.answer_jobs import current_answers, typed_answers
 from marketlens.session import materialized, scratch_path
 from marketlens.sources.tables import load
@@ -31,6 +32,11 @@ def emerging_trends(spark: SparkSession, folder: str, as_of: str = "2025-06-30",
         spark, folder, "article_id", "publication_date", "trends"), as_of, days)
 
 
+def gap_idea_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For each market gap, the innovations from other coverage that could fill it."""
+    return gap_ideas(current_answers(spark, folder, "article_id", "market_gaps", "innovations"))
+
+
 def investor_coinvestment_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return R.investor_coinvestment_pairs(current_answers(
         spark, folder, "article_id", "publication_date", "investors"))

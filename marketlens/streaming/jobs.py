@@ -16,12 +16,13 @@ from marketlens.functions.urls import url_site
 from marketlens.operators.answers import accepted, conform_entries, parse_responses
 from marketlens.operators.crawl import listing_cards
 from marketlens.operators.pages import parse_article_pages, parse_listing_pages
-from marketlens.streaming import sinks
+from marketlens.streaming.sinks import KeyedStore, run_updates
 
-STREAM_CONF = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-}
+# Keyed state outgrows memory; RocksDB keeps it on disk. A restarted stream keeps the store it began with.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+# Files read at once; what has arrived since the last run is usually fewer.
+FILES = 1000
 
 
 def _source(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
@@ -29,9 +30,14 @@ def _source(spark: SparkSession, folder: str, schema: T.StructType, files_per_ba
             .parquet(folder))
 
 
-def _run(writer) -> None:
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(spark: SparkSession, writer) -> None:
+    """Process what has arrived, then stop."""
+    before = spark.conf.get(STATE_STORE[0])
+    spark.conf.set(*STATE_STORE)
+    try:
+        writer.trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE[0], before)
 
 
 ARTICLE_PAGE_SCHEMA = T.StructType([
@@ -55,7 +61,7 @@ RESPONSE_SCHEMA = T.StructType([
 
 
 def ingest_article_pages(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int = FILES) -> DataFrame:
     """Parse article page files as they arrive into a Parquet table, one row per good fetch.
 
     Pages are parsed where they arrive; a repeated fetch is then dropped by streaming
@@ -66,13 +72,13 @@ def ingest_article_pages(spark: SparkSession, source: str, sink: str, checkpoint
     pages = _source(spark, source, ARTICLE_PAGE_SCHEMA, files_per_batch).where(
         F.col("status") == 200)
     parsed = parse_article_pages(pages, keep=("url", "fetched_at")).dropDuplicates(["fetch_id"])
-    _run(parsed.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    _run(spark, parsed.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .option("path", sink).outputMode("append"))
     return spark.read.parquet(sink)
 
 
 def discover_links(spark: SparkSession, source: str, store: str, checkpoint: str,
-                   files_per_batch: int = 1) -> DataFrame:
+                   files_per_batch: int = FILES) -> DataFrame:
     """Article links seen on listing fetches: first sighting and number of sightings per link.
 
     Pages are parsed where they arrive and repeated fetches are dropped by streaming
@@ -89,9 +95,9 @@ def discover_links(spark: SparkSession, source: str, store: str, checkpoint: str
         F.count(F.lit(1)).alias("n_sightings"))
     out = agg.select("link", F.col("first.fetched_at").alias("first_seen"),
                      F.col("first.fetch_id").alias("first_fetch_id"), "n_sightings")
-    _run(out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(sinks.replace_by_key(store, ["link"])))
-    return sinks.read_keyed_store(spark, store)
+    table = KeyedStore(store, ("link",))
+    return run_updates(spark, table, lambda: _run(spark, out.writeStream.outputMode("update").option(
+        "checkpointLocation", checkpoint).foreachBatch(table.write)))
 
 
 def _cards_with_meta():
@@ -109,7 +115,7 @@ def _cards_with_meta():
 
 
 def trend_windows(spark: SparkSession, source: str, store: str, checkpoint: str,
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int = FILES) -> DataFrame:
     """Daily (UTC) counts of accepted answers naming each trend, updated as answers arrive.
 
     No watermark: a late answer still updates its day, so the result equals the batch count.
@@ -120,13 +126,13 @@ def trend_windows(spark: SparkSession, source: str, store: str, checkpoint: str,
     agg = rows.groupBy(F.window("requested_at", "1 day").alias("w"), "trend").agg(
         F.count(F.lit(1)).alias("n_answers"))
     out = agg.select(F.col("w.start").alias("window_start"), "trend", "n_answers")
-    _run(out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(sinks.replace_by_key(store, ["window_start", "trend"])))
-    return sinks.read_keyed_store(spark, store)
+    table = KeyedStore(store, ("window_start", "trend"))
+    return run_updates(spark, table, lambda: _run(spark, out.writeStream.outputMode("update").option(
+        "checkpointLocation", checkpoint).foreachBatch(table.write)))
 
 
 def upsert_answers(spark: SparkSession, source: str, store: str, checkpoint: str,
-                   files_per_batch: int = 1) -> DataFrame:
+                   files_per_batch: int = FILES) -> DataFrame:
     """Keep the typed main table current: newest accepted answer per article id wins.
 
     Each micro-batch is merged into the keyed store; the merge keeps the greater
@@ -137,14 +143,14 @@ def upsert_answers(spark: SparkSession, source: str, store: str, checkpoint: str
     typed = conform_entries(accepted(parse_responses(responses)), extra=("response_id", "requested_at"))
     out = typed.select("article_id", "response_id", "requested_at", "sectors", "business",
                        "sentiment_score")
-    _run(out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-         .foreachBatch(sinks.newest_by_key(store, "article_id", ("requested_at", "response_id"))))
-    return sinks.read_keyed_store(spark, store)
+    table = KeyedStore(store, ("article_id",), order=("requested_at", "response_id"))
+    return run_updates(spark, table, lambda: _run(spark, out.writeStream.outputMode("append").option(
+        "checkpointLocation", checkpoint).foreachBatch(table.write)))
 
 
 def failure_alerts(spark: SparkSession, listing_source: str, article_source: str, store: str,
                    checkpoint: str, min_fetches: int = 5, min_rate: float = 0.5,
-                   files_per_batch: int = 1) -> DataFrame:
+                   files_per_batch: int = FILES) -> DataFrame:
     """Hourly windows per site whose fetches fail too often, from both fetch streams.
 
     Repeats of a fetch within one table are dropped by streaming de-duplication; hourly counts
@@ -161,9 +167,9 @@ def failure_alerts(spark: SparkSession, listing_source: str, article_source: str
                        F.window("fetched_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_fetches"), F.count_if(F.col("status") != 200).alias("n_failed"))
     out = agg.select("site", F.col("w.start").alias("window_start"), "n_fetches", "n_failed")
-    _run(out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(sinks.replace_by_key(store, ["site", "window_start"])))
-    counts = sinks.read_keyed_store(spark, store)
+    table = KeyedStore(store, ("site", "window_start"))
+    counts = run_updates(spark, table, lambda: _run(spark, out.writeStream.outputMode("update").option(
+        "checkpointLocation", checkpoint).foreachBatch(table.write)))
     if counts is None:
         return spark.createDataFrame([], "site string, window_start timestamp, n_fetches bigint, "
                                          "n_failed bigint")
