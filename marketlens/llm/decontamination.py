@@ -17,13 +17,14 @@ from marketlens.session import stored
 
 # Words of a window for questions of at least LONG words and for shorter ones. With one word changed,
 # LONG words still hold a whole window.
-WINDOW, SMALL, LONG = 8, 4, 17
+SMALL, LONG = 4, 17
+WINDOW = 2 * SMALL
 # Words in a row that must agree, or this share of a question's words with gaps between them. Questions
 # under SHORTEST words must agree as a whole.
 RUN, SHARE, SHORTEST = 13, 0.8, 11
 # Words that may be put in or left out at a place, and words that must agree to go on behind it.
 MOVED, AGAIN = 3, 3
-# Ordinary words that a question needs for its placeholders to be filled otherwise.
+# Ordinary words that a question needs for its placeholders to be filled otherwise; one under SHORTEST words needs one more.
 ORDINARY = 4
 
 NUMBER, NAME, UNIT = 1, 2, 3
@@ -39,10 +40,21 @@ UNITS = (
 )
 
 
-# Scripts that don't part words: each character counts as one.
+# Ordinary words that often begin a sentence; a capital doesn't make them names.
+OPENERS = (
+    "A", "After", "An", "And", "Are", "As", "At", "Before", "By", "Can", "Did", "Do", "Does", "During", "Each", "Every", "Find",
+    "For", "From", "Give", "Given", "Has", "Have", "He", "How", "If", "In", "Is", "It", "Its", "Let", "Name", "Of", "On", "One",
+    "She", "Some", "Suppose", "That", "The", "Their", "Then", "There", "These", "They", "This", "To", "Was", "We", "Were", "What",
+    "When", "Where", "Which", "While", "Who", "Whose", "Why", "With", "You",
+)
+
+# Scripts that don't part words, all above U+0E00: each character counts as one. Classes name plain letters
+# first, since those are decided fastest.
 _UNPARTED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-_REST = rf"[\p{{L}}\p{{M}}&&[^{_UNPARTED}]]"
-_WORD = rf"\p{{Lu}}{_REST}*(?:\s+\p{{Lu}}{_REST}*)*|[{_UNPARTED}]|{_REST}+|\p{{Nd}}+(?:[.,]\p{{Nd}}+)*"
+_REST = rf"[a-zA-Z[\p{{L}}\p{{M}}&&[\x{{00}}-\x{{0E00}}[^{_UNPARTED}]]]]"
+_OPENER = rf"(?:{'|'.join(OPENERS)})(?!{_REST})"
+_NAME = rf"(?=[A-Z[\p{{Lu}}]])(?!{_OPENER}){_REST}+"
+_WORD = rf"{_NAME}(?:\s+{_NAME})*|{_REST}+|[\x{{0E01}}-\x{{10FFFF}}&&[{_UNPARTED}]]|\p{{Nd}}+(?:[.,]\p{{Nd}}+)*"
 
 
 def words(text: Column) -> Column:
@@ -55,6 +67,7 @@ def _kind(word: Column) -> Column:
     first = F.substring(word, 1, 1)
     plain = F.when(word.isin(*UNITS), F.lit(UNIT)).otherwise(F.xxhash64(word))
     return F.when((word >= "a") & (word < "{"), plain) \
+        .when(word.isin(*OPENERS), F.xxhash64(F.lower(word))) \
         .when(F.lower(first) != first, F.lit(NAME)) \
         .when(first.rlike(r"\p{Nd}"), F.lit(NUMBER)) \
         .otherwise(F.xxhash64(word)).cast("long")
@@ -64,11 +77,18 @@ def _slot(kind: Column) -> Column:
     return kind.between(NUMBER, UNIT)
 
 
-def _windows(template: Column, size: int) -> Column:
-    """Place (from 1) and hash of the window at every template word."""
-    last = F.size(template) - size + 1
-    return F.when(last >= 1, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.struct(
-        i.alias("at"), F.xxhash64(*[F.get(template, i + k) for k in range(-1, size - 1)]).alias("window")))).otherwise(F.array())
+def _small_windows(template: Column) -> Column:
+    """Hash of the ``SMALL`` template words at every place."""
+    places = F.sequence(F.lit(0), F.greatest(F.size(template) - SMALL, F.lit(0)))
+    return F.when(F.size(template) >= SMALL, F.transform(
+        places, lambda i: F.xxhash64(*[F.get(template, i + k) for k in range(SMALL)]))).otherwise(F.array().cast("array<long>"))
+
+
+def _windows(small: Column) -> Column:
+    """Hash of the ``WINDOW`` template words at every place, from those of its halves."""
+    places = F.sequence(F.lit(0), F.greatest(F.size(small) - SMALL - 1, F.lit(0)))
+    return F.when(F.size(small) > SMALL, F.transform(
+        places, lambda i: F.xxhash64(F.get(small, i), F.get(small, i + SMALL)))).otherwise(F.array().cast("array<long>"))
 
 
 def _longest_run(pairs: Column) -> Column:
@@ -133,16 +153,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .withColumn("template", F.transform("said", _kind)).withColumn("version", F.xxhash64("said"))
     items = stored(items.withColumn("ordinary", F.size(F.filter("template", lambda x: ~_slot(x)))), "questions")
     size = F.when(F.size("template") >= LONG, WINDOW).otherwise(SMALL)
-    index = items.select("item_id", "version", "template", size.alias("size"), F.explode(
-        F.when(F.size("template") >= LONG, _windows(F.col("template"), WINDOW)).otherwise(_windows(F.col("template"), SMALL))).alias("w")) \
-        .withColumn("plain", F.size(F.filter(F.slice("template", F.col("w.at"), F.col("size")), lambda x: ~_slot(x))))
+    small = F.col("small")
+    index = items.select("item_id", "version", "template", size.alias("size"), _small_windows(F.col("template")).alias("small")) \
+        .select("item_id", "version", "template", "size", F.posexplode(
+            F.when(F.col("size") == WINDOW, _windows(small)).otherwise(small)).alias("item_at", "window")) \
+        .withColumn("plain", F.size(F.filter(F.slice("template", F.col("item_at") + 1, F.col("size")), lambda x: ~_slot(x))))
     most = F.max("plain").over(Window.partitionBy("item_id", "version"))
     index = index.withColumn("most", most).where("plain > 0 AND plain >= least(most, size / 2)")
-    index = stored(index.select("item_id", "version", "w.window", F.col("w.at").alias("item_at")), "benchmark_windows")
-    template = F.col("template")
+    index = stored(index.select("item_id", "version", "window", "item_at"), "benchmark_windows")
+    # An outer explode, since Spark would put a filter on the windows before an inner one and make them twice.
     seen = texts.select("doc_id", F.transform(words(F.col("text")), _kind).alias("template")) \
-        .select("doc_id", F.explode(F.concat(_windows(template, WINDOW), _windows(template, SMALL))).alias("w")) \
-        .select("doc_id", "w.window", F.col("w.at").alias("doc_at"))
+        .select("doc_id", _small_windows(F.col("template")).alias("small")) \
+        .select("doc_id", F.size("small").alias("count"), F.posexplode_outer(F.concat(small, _windows(small))).alias("at", "window")) \
+        .select("doc_id", "window", F.when(F.col("at") < F.col("count"), F.col("at")).otherwise(F.col("at") - F.col("count")).alias("doc_at"))
     # Questions are few beside the windows of all documents, which must not be shuffled.
     found = seen.join(F.broadcast(index), "window") \
         .select("doc_id", "item_id", "version", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
@@ -156,7 +179,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     straight = F.slice(F.arrays_zip(F.col("said").alias("theirs"), F.slice("ours", MOVED + 1, F.size("said")).alias("ours")),
                        1, F.greatest(F.lit(0), F.size("ours") - MOVED))
     sides = stored(sides.select("doc_id", "item_id", "said", "ours", "ordinary", straight.alias("pairs"),
-                                _places(template, F.col("kinds")).alias("places")), "compared_words") \
+                                _places(F.col("template"), F.col("kinds")).alias("places")), "compared_words") \
         .withColumn("run", _longest_run(F.col("pairs")))
     agreed = F.filter(F.zip_with("said", "places", lambda word, at: F.struct(
         word.alias("theirs"), F.when(at > 0, F.get("ours", at - 1)).alias("ours"))), lambda x: x["ours"].isNotNull())
@@ -169,7 +192,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     slots = F.array_distinct(F.filter("agreed", lambda x: _slot(_kind(x["theirs"]))))
     changed = F.size(F.filter("slots", lambda x: x["theirs"] != x["ours"]))
     sides = stored(sides.select("doc_id", "item_id", "ordinary", F.size("agreed").alias("matched"), slots.alias("slots")), "agreeing_words") \
-        .withColumn("changed", changed).where(_consistent(F.col("slots")) & ((F.col("ordinary") >= ORDINARY) | (F.col("changed") == 0)))
+        .withColumn("changed", changed).where(_consistent(F.col("slots")) & (
+            (F.col("changed") == 0) | (F.col("ordinary") >= F.when(F.col("matched") < SHORTEST, ORDINARY + 1).otherwise(ORDINARY))))
     whole = items.where((F.size("said") < SMALL) | (F.col("ordinary") == 0)).select("item_id", "version", F.size("said").alias("matched"))
     same = texts.select("doc_id", F.xxhash64(words(F.col("text"))).alias("version")).join(F.broadcast(whole), "version")
     return sides.select("doc_id", "item_id", "matched", "changed") \

@@ -72,6 +72,15 @@ def test_reparameterised_questions(spark):
     assert sorted((r.doc_id, r.item_id, r.changed_slots > 0) for r in found.collect()) == [(1, 9, False), (2, 9, True)]
 
 
+def test_sentences_are_no_leaks_of_short_questions(spark):
+    items = ["What is the capital of France?", "What is the speed of light?", "Who wrote Hamlet?", "How many legs does a spider have?"]
+    docs = ["Berlin is the capital of Germany and a large city", "This is the speed of light, roughly", "Somebody wrote Faust and Hamlet",
+            "It asks what is the capital of Spain in passing", "He asked: what is the speed of light? Nobody knew"]
+    found = decontamination.benchmark_matches(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                                              spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.changed_slots) for r in found.collect()) == [(3, 0, 1), (4, 1, 0)]
+
+
 def test_many_short_texts_are_compared_in_several_blocks(spark):
     members = spark.range(20_000).select(F.lit(1).alias("centre"), F.col("id").alias("component"), F.lit(2).alias("n_shingles"))
     found = near_duplicates._open_centres(members).first()
