@@ -48,12 +48,16 @@ class Graph:
 def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` (doubles) of the vectors that have a direction.
 
-    Null, empty and zero vectors and those with null or non-finite components are left out.
+    Null, empty and zero vectors and those with null or non-finite components are left out, as are
+    vectors of another length than most have.
     """
     part = F.col("embedding")
     fine = F.forall(part, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")) \
+    found = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")) \
         .where(F.col("vec_id").isNotNull() & part.isNotNull() & fine & F.exists(part, lambda x: x != 0))
+    sizes = found.groupBy(F.size("embedding").alias("size")).count()
+    usual = sizes.agg(F.max_by("size", F.struct("count", "size"))).first()[0]
+    return found.where(F.size("embedding") == F.lit(usual))
 
 
 def _pack(vectors: pd.Series) -> list[bytes]:
@@ -211,7 +215,12 @@ def search(graph: Graph, queries: DataFrame, count: int = 10) -> DataFrame:
     queries = queries.select("query_id", "embedding")
     asked = stored(queries.mapInPandas(pack, "query_id long, asked binary"), "queries")
     codes = graph.codes.withColumnRenamed("node", "near")
-    beam = stored(queries.mapInPandas(enter, measured).withColumn("open", F.lit(True)), "beam")
+    # A query that is a node itself also starts there: a pivot need not reach its surroundings.
+    own = queries.select("query_id", F.xxhash64("embedding").alias("hash")) \
+        .join(graph.nodes.select(F.col("node").alias("near"), F.xxhash64("vector").alias("hash")), "hash") \
+        .select("query_id", "near", F.lit(0).cast("float").alias("gap"))
+    starts = queries.mapInPandas(enter, measured).unionByName(own).groupBy("query_id", "near").agg(F.min("gap").alias("gap"))
+    beam = stored(starts.withColumn("open", F.lit(True)), "beam")
     while True:
         order = Window.partitionBy("query_id").orderBy(F.col("open").desc(), "gap", "near")
         ranked = beam.withColumn("turn", F.when(F.col("open"), F.row_number().over(order)))

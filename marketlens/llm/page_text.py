@@ -33,14 +33,17 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose content is not markup.
 RAW = frozenset("script style noscript template textarea title iframe noembed noframes xmp".split())
 # Elements that are never part of the article.
-APART = RAW | frozenset("nav footer aside form menu dialog button select option svg canvas object audio video".split())
+APART = RAW | frozenset("nav footer aside menu dialog button select option svg canvas object audio video".split())
 # Words of class, id and role that mark the same.
 APART_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies discussion disqus footer form menu modal nav navbar navigation newsletter notice "
     "notices popup promo promotion recommended related replies search share sharing sidebar signup social sponsor "
     "sponsored subscribe subscription toolbar widget".split())
-# Those of them that mark what readers say.
+# Those of them that, on a paragraph or heading, rather name what it is about.
+TOPICS = frozenset("alert banner discussion form menu notice related search social widget".split())
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split())
+# Those that mark what readers say.
 TALK = frozenset("comment comments discussion disqus replies".split())
 # The page's main or article element holds at least this share of the text outside discussions.
 CENTRE = 0.1
@@ -83,15 +86,18 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
     found: list[Block] = []
     stack: list[tuple[str, int, bool]] = []  # open block elements: tag, number, and whether the tag sets them apart
     text: list[str] = []
-    at, linked, link = 0, 0, False
+    marked: list[str] = []  # open inline elements from the first one with marking words on
+    at, linked, link, plain = 0, 0, False, False
 
     def end() -> None:
-        nonlocal linked
+        """Close a block. One whose whole text stands in marked inline elements is dropped, such as a row of buttons."""
+        nonlocal linked, plain
         line = " ".join(entities.unescape("".join(text)).split())
-        if line and not (stack and stack[-1][2]):
+        if line and plain and not (stack and stack[-1][2]):
             found.append(Block(stack[-1][1] if stack else -1, line, linked))
         text.clear()
-        linked = 0
+        marked.clear()
+        linked, plain = 0, False
 
     def cut(depth: int) -> None:
         end()
@@ -100,6 +106,7 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
     while match := _TOKEN.search(page, at):
         text.append(page[at:match.start()])
         linked += link * len(text[-1])
+        plain = plain or not (marked or text[-1].isspace() or not text[-1])
         at = match.end()
         closing, tag = match[1], (match[2] or "").lower()
         if not tag:
@@ -112,9 +119,12 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
         if tag in INLINE:
             if tag == "br":
                 text.append(" ")
-            elif not closing and match[3] and _marks(match[3]) and (close := re.compile(rf"</{tag}\s*>", re.I).search(page, at)):
-                at = close.end()
-            elif tag == "a":
+            elif closing:
+                if tag in marked:
+                    del marked[len(marked) - 1 - marked[::-1].index(tag):]
+            elif tag not in VOID and (marked or (match[3] and _marks(match[3]))):
+                marked.append(tag)
+            if tag == "a":
                 link = not closing
             continue
         if closing:
@@ -136,9 +146,14 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
         apart = bool(stack and stack[-1][2]) or tag in APART or (tag == "header" and not inside)
         parent = stack[-1][1] if stack else -1
         stack.append((tag, len(elements), apart))
-        elements.append(Element(tag, parent, f"{elements[parent].path}/{tag}" if stack[1:] else tag,
-                                _marks(match[3]) if match[3] and tag not in ("html", "body") else frozenset()))
+        words = _marks(match[3]) if match[3] and tag not in ("html", "body") else frozenset()
+        if tag == "form":  # a form may also wrap the whole page
+            words |= {"form"}
+        elif tag in PARAGRAPHS:
+            words -= TOPICS
+        elements.append(Element(tag, parent, f"{elements[parent].path}/{tag}" if stack[1:] else tag, words))
     text.append(page[at:])
+    plain = plain or bool(page[at:].strip() and not marked)
     end()
     for block in found:
         if block.element >= 0:
