@@ -6,19 +6,25 @@ trained with distributed L-BFGS, and predictions are a narrow map over all artic
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import (
-    IDF, CountVectorizer, HashingTF, Normalizer, RegexTokenizer, StopWordsRemover,
-    StringIndexer, UnivariateFeatureSelector,
+    IDF, CountVectorizer, ElementwiseProduct, HashingTF, Normalizer, RegexTokenizer, StopWordsRemover,
+    StringIndexer, VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.labels import SECTOR_LABELS
 from marketlens.functions.text import WORD_PATTERN
+from marketlens.session import stored
 
 HELD_OUT_PREFIXES = ("e", "f")
 
@@ -48,23 +54,36 @@ def canonical_sector(col: Column) -> Column:
     return out
 
 
-def text_pipeline(reg: float = 0.01, top_features: int = 500) -> Pipeline:
-    """Words → hashed TF-IDF (unit length) → the ``top_features`` terms most associated with
-    the label (chosen on the training rows only) → multinomial logistic regression."""
+def text_pipeline(hints: Sequence[str] = (), dimensions: int = 1 << 12) -> Pipeline:
+    """Words as hashed TF-IDF of unit length, followed by the number columns ``hints``."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=WORD_PATTERN, gaps=False),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
-        IDF(inputCol="tf", outputCol="idf", minDocFreq=2),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=dimensions),
+        IDF(inputCol="tf", outputCol="idf"),
         Normalizer(inputCol="idf", outputCol="unit"),
-        UnivariateFeatureSelector(featuresCol="unit", outputCol="features", labelCol="label",
-                                  selectionMode="numTopFeatures")
-        .setFeatureType("continuous").setLabelType("categorical")
-        .setSelectionThreshold(top_features),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
-                           regParam=reg, elasticNetParam=0.0, family="multinomial"),
+        VectorAssembler(inputCols=["unit", *hints], outputCol="known"),
     ])
 
 
+def association_weights(rows: DataFrame) -> np.ndarray:
+    """How well each feature of ``known`` tells the values of ``label`` apart, at least 0.
+
+    That is the variance between labels over the variance within them. The mean variance is added
+    to the latter, so that a rare word isn't trusted for a chance hit. The weights leave the rows
+    with a mean squared length of 1. One aggregate per label, combined before the shuffle.
+    """
+    found = rows.groupBy("label").agg(
+        Summarizer.metrics("count", "mean", "variance").summary(F.col("known")).alias("s")).select("s.*").collect()
+    n = np.array([[row["count"]] for row in found], float)
+    mean, variance = (np.array([row[name].toArray() for row in found]) for name in ("mean", "variance"))
+    overall = (n * mean).sum(0) / n.sum()
+    between = (n * (mean - overall) ** 2).sum(0) / max(len(n) - 1, 1)
+    within = ((n - 1) * variance).sum(0) / max(n.sum() - len(n), 1)
+    weights = between / np.maximum(within + within.mean(), 1e-12)
+    squares = (((n - 1) * variance + n * mean ** 2).sum(0) / n.sum() * weights ** 2).sum()
+    return weights / np.sqrt(squares) if squares > 0 else np.ones_like(weights)
+
+
 class TextClassifier:
     """A fitted label index plus feature-and-model pipeline."""
 
@@ -81,18 +100,46 @@ class TextClassifier:
 
     def probabilities(self, articles: DataFrame) -> DataFrame:
         """``url``, ``article_id`` and ``probs`` (array<double>, in ``classes`` order)."""
-        scored = self.model.transform(articles.select("url", "article_id", "text"))
-        return scored.select("url", "article_id", vector_to_array("probability").alias("probs"))
+        return self.model.transform(articles).select("url", "article_id", vector_to_array("probability").alias("probs"))
+
 
+def train_classifier(articles: DataFrame, labelled: DataFrame, label_col: str, hints: Sequence[str] = (),
+                     steps: int = 10) -> TextClassifier:
+    """Fit on labelled articles that are not held out. ``articles``: url, article_id, text and ``hints``.
 
-def train_classifier(articles: DataFrame, labelled: DataFrame, label_col: str,
-                     reg: float = 0.01) -> TextClassifier:
-    """Fit on labelled articles that are not held out. ``articles``: url, article_id, text."""
-    train = articles.join(labelled.where(F.col(label_col).isNotNull() & ~is_held_out(F.col("url"))),
-                          "url")
+    All words count. Features that go with the label weigh more, so that a few hundred labelled
+    articles are enough for a regression over thousands of features. Few ``steps`` keep it from
+    learning those articles by heart.
+    """
+    train = articles.join(labelled.where(F.col(label_col).isNotNull() & ~is_held_out(F.col("url"))), "url")
     indexer = StringIndexer(inputCol=label_col, outputCol="label", stringOrderType="alphabetAsc").fit(train)
-    model = text_pipeline(reg).fit(indexer.transform(train))
-    return TextClassifier(list(indexer.labels), model)
+    train = indexer.transform(train)
+    features = text_pipeline(hints).fit(train)
+    rows = stored(features.transform(train).select("label", "known"), "training_rows")
+    weights = association_weights(rows)
+    weigh = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="known", outputCol="features")
+    # Softmax regression as a network of one layer: LogisticRegression would scale all features alike again.
+    model = MultilayerPerceptronClassifier(layers=[len(weights), len(indexer.labels)], maxIter=steps, seed=7).fit(weigh.transform(rows))
+    return TextClassifier(list(indexer.labels), PipelineModel([*features.stages, weigh, model]))
+
+
+def sector_hints(articles: DataFrame, votes: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add each sector's share of an article's matched synonyms, as number columns.
+
+    ``votes`` has ``article_id``, ``canonical`` and ``n_mentions``. Without a match all are 0.
+    """
+    names = [f"synonyms_{i}" for i in range(len(SECTOR_LABELS))]
+    shares = votes.groupBy("article_id").agg(*[
+        (F.sum(F.when(F.col("canonical") == label, F.col("n_mentions")).otherwise(0)) / F.sum("n_mentions")).alias(name)
+        for name, label in zip(names, SECTOR_LABELS)])
+    return articles.join(shares, "article_id", "left").fillna(0.0, names), names
+
+
+def tone_hints(articles: DataFrame, tones: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add the positive and the negative part of an article's lexicon score, as number columns."""
+    parts = tones.select("article_id", F.greatest("score", F.lit(0.0)).alias("praise"),
+                         F.greatest(-F.col("score"), F.lit(0.0)).alias("blame"))
+    return articles.join(parts, "article_id", "left").fillna(0.0, ["praise", "blame"]), ["praise", "blame"]
 
 
 def argmax_class(probs: Column, classes: list[str]) -> tuple[Column, Column]:
@@ -127,27 +174,35 @@ def sentiment_score(probs: Column, classes: list[str]) -> Column:
 
 # ---- topics and similarity --------------------------------------------------------------------
 
-def discover_topics(docs: DataFrame, k: int = 12, top_terms: int = 10, vocab: int = 20000,
+def discover_topics(docs: DataFrame, k: int = 12, top_terms: int = 10, buckets: int = 1 << 16,
                     seed: int = 7) -> DataFrame:
     """LDA topics over article words: ``(topic, n_articles, terms, weights)``.
 
-    ``n_articles`` counts the articles whose most likely topic it is.
+    ``n_articles`` counts the articles whose most likely topic it is. Every word but stop words
+    counts: words are hashed into ``buckets``, so the model's size doesn't grow with the
+    vocabulary, and a bucket is shown as its most frequent word.
     """
     tokens = RegexTokenizer(inputCol="text", outputCol="raw", pattern=WORD_PATTERN, gaps=False)
     stop = StopWordsRemover(inputCol="raw", outputCol="tokens")
-    counts = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab, minDF=3)
-    lda = LDA(k=k, maxIter=30, seed=seed, optimizer="online", featuresCol="features")
-    model = Pipeline(stages=[tokens, stop, counts, lda]).fit(docs)
-    vocab_list = model.stages[2].vocabulary
-    described = model.stages[3].describeTopics(top_terms)
-    lookup = F.array(*[F.lit(t) for t in vocab_list])
-    topics = described.select(
-        "topic", F.transform("termIndices", lambda i: F.element_at(lookup, i + 1)).alias("terms"),
-        F.col("termWeights").alias("weights"))
-    dominant = model.transform(docs).select(
-        F.array_position(vector_to_array("topicDistribution"),
-                         F.array_max(vector_to_array("topicDistribution"))).alias("p")) \
-        .groupBy((F.col("p") - 1).cast("int").alias("topic")).agg(F.count(F.lit(1)).alias("n_articles"))
+
+    def bucket(word: Column) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("string")
+    read = stored(stop.transform(tokens.transform(docs)).select("tokens", F.transform("tokens", bucket).alias("buckets")), "words")
+    counts = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=buckets, minDF=1.0).fit(read)
+    rows = stored(counts.transform(read).select("features"), "word_counts")
+    model = LDA(k=k, maxIter=30, seed=seed, optimizer="online", subsamplingRate=1.0, learningOffset=1.0).fit(rows)
+    described = [(row.topic, place, counts.vocabulary[index], weight) for row in model.describeTopics(top_terms).collect()
+                 for place, (index, weight) in enumerate(zip(row.termIndices, row.termWeights))]
+    leading = docs.sparkSession.createDataFrame(described, "topic int, place int, bucket string, weight double")
+    shown = read.select(F.explode("tokens").alias("word")).groupBy("word").count().withColumn("bucket", bucket(F.col("word"))) \
+        .join(F.broadcast(leading.select("bucket").distinct()), "bucket") \
+        .groupBy("bucket").agg(F.max_by("word", F.struct("count", "word")).alias("word"))
+    topics = leading.join(shown, "bucket").groupBy("topic").agg(
+        F.array_sort(F.collect_list(F.struct("place", "word", "weight"))).alias("t")).select(
+        "topic", F.col("t.word").alias("terms"), F.col("t.weight").alias("weights"))
+    shares = vector_to_array("topicDistribution")
+    dominant = model.transform(rows).select((F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("topic")) \
+        .groupBy("topic").agg(F.count(F.lit(1)).alias("n_articles"))
     return topics.join(dominant, "topic", "left").select(
         "topic", F.coalesce("n_articles", F.lit(0)).alias("n_articles"), "terms", "weights")
 
