@@ -50,8 +50,45 @@ _BSD_3 = (
     "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
     "products derived from this software without specific prior written permission. ")
 
+# Names by which short notices call a licence. With the words before them they have at most six words, which must
+# then all agree, or end in a version of two numbers, of which the second may be missing.
+_NAMES = {
+    "MIT": ("MIT License", "MIT licence"),
+    "Apache-2.0": ("Apache License 2.0", "Apache License v2.0", "Apache 2.0"),
+    "GPL-2.0-only": ("GPLv2", "GPL v2", "GPL 2.0", "GNU GPLv2", "GNU GPL v2", "GNU General Public License v2.0"),
+    "GPL-3.0-only": ("GPLv3", "GPL v3", "GPL 3.0", "GNU GPLv3", "GNU GPL v3", "GNU General Public License v3.0"),
+    "LGPL-2.1-only": ("LGPLv2.1", "LGPL v2.1", "LGPL 2.1", "GNU Lesser General Public License v2.1"),
+    "LGPL-3.0-only": ("LGPLv3", "LGPL v3", "LGPL 3.0", "GNU LGPLv3", "GNU Lesser General Public License v3.0"),
+    "AGPL-3.0-only": ("AGPLv3", "AGPL v3", "AGPL 3.0", "GNU AGPLv3", "GNU Affero General Public License v3.0"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License"),
+    "MPL-2.0": ("MPL 2.0", "Mozilla Public License 2.0"),
+    "ISC": ("ISC License",),
+}
+_SHORT_NOTICES = tuple((spdx, f"{lead} {name}") for spdx, names in _NAMES.items() for name in names
+                       for lead in ("under the", "terms of the"))
+
+_IDENTIFIERS = (
+    "MIT", "MIT-0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "Zlib", "Unlicense", "0BSD", "BSL-1.0",
+    "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0",
+    *(f"{name}-{kind}" for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0") for kind in ("only", "or-later")))
+
+# How the texts of long licences begin.
+_OPENINGS = (
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("Apache-2.0", "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION 1. Definitions. \"License\" shall mean the terms and "
+     "conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document."),
+    ("GPL-2.0-only", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0-only", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1-only", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0-only", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0-only", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+)
+
 NOTICES = (
-    *_GNU_NOTICES,
+    *_GNU_NOTICES, *_SHORT_NOTICES, *_OPENINGS,
+    *((name, f"SPDX-License-Identifier: {name}") for name in _IDENTIFIERS),
     ("BSD-2-Clause", _BSD_2), ("BSD-2-Clause", _BSD_2 + _AS_IS),
     ("BSD-3-Clause", _BSD_2 + _BSD_3), ("BSD-3-Clause", _BSD_2 + _BSD_3 + _AS_IS),
     ("AGPL-3.0-only", "This work is licensed under the GNU Affero General Public License, version 3"),

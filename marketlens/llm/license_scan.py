@@ -90,7 +90,7 @@ class Notices:
 
 
 # Window sizes, each at most a third above the one before.
-_SIZES = [3]
+_SIZES = [1]
 while _SIZES[-1] < 10_000:
     _SIZES.append(_SIZES[-1] + max(1, _SIZES[-1] // 3))
 

@@ -156,6 +156,23 @@ def test_licences(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(1, "Apache-2.0"), (4, "CC-BY-NC-4.0"), (4, "MIT")]
 
 
+def test_short_notices_in_common_wordings(spark):
+    wanted = {
+        "This project is licensed under the MIT License": "MIT", "SPDX-License-Identifier: MIT": "MIT", "SPDX-License-Identifier: MIT-0": "MIT-0",
+        "Licensed under the Apache License 2.0": "Apache-2.0", "Licensed under the GPLv3": "GPL-3.0-only",
+        "Licensed under the GNU General Public License v3.0": "GPL-3.0-only", "Licensed under the GNU General Public License v2": "GPL-2.0-only",
+        "You may use it under the terms of the GNU Lesser General Public License v3.": "LGPL-3.0-only",
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0-or-later", "// SPDX-License-Identifier: LGPL-2.1-only": "LGPL-2.1-only",
+        "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/": "Apache-2.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "LGPL-3.0-only",
+        "Released under the BSD 3-Clause License.": "BSD-3-Clause",
+        "It was sold under the terms of the contract": None, "He studied at MIT under the new license scheme": None,
+        "Work went on under the general public": None}
+    docs = spark.createDataFrame([(i, f"Some words before. {text} And after it.") for i, text in enumerate(wanted)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.license) for r in license_notices(docs).collect())
+    assert found == [(i, name) for i, name in enumerate(wanted.values()) if name]
+
+
 def test_related_licences_are_told_apart(spark):
     gnu = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} General Public License "
            "as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version.")
