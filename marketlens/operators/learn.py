@@ -180,7 +180,8 @@ def discover_topics(docs: DataFrame, k: int = 12, top_terms: int = 10, buckets:
 
     ``n_articles`` counts the articles whose most likely topic it is. Every word but stop words
     counts: words are hashed into ``buckets``, so the model's size doesn't grow with the
-    vocabulary, and a bucket is shown as its most frequent word.
+    vocabulary, and a bucket is shown as its most frequent word. Words of most articles weigh
+    little, so that they don't lead every topic.
     """
     tokens = RegexTokenizer(inputCol="text", outputCol="raw", pattern=WORD_PATTERN, gaps=False)
     stop = StopWordsRemover(inputCol="raw", outputCol="tokens")
@@ -188,12 +189,16 @@ def discover_topics(docs: DataFrame, k: int = 12, top_terms: int = 10, buckets:
     def bucket(word: Column) -> Column:
         return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("string")
     read = stored(stop.transform(tokens.transform(docs)).select("tokens", F.transform("tokens", bucket).alias("buckets")), "words")
-    counts = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=buckets, minDF=1.0).fit(read)
-    rows = stored(counts.transform(read).select("features"), "word_counts")
-    model = LDA(k=k, maxIter=30, seed=seed, optimizer="online", subsamplingRate=1.0, learningOffset=1.0).fit(rows)
+    counts = CountVectorizer(inputCol="buckets", outputCol="counts", vocabSize=buckets, minDF=1.0).fit(read)
+    # Inference costs far more than reading, so also a small table is spread over all cores.
+    spark = docs.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    counted = stored(counts.transform(read).select("counts").repartition(tasks), "word_counts")
+    rows = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted).select("features")
+    model = LDA(k=k, maxIter=10, seed=seed, optimizer="online", subsamplingRate=1.0, learningOffset=1.0).fit(rows)
     described = [(row.topic, place, counts.vocabulary[index], weight) for row in model.describeTopics(top_terms).collect()
                  for place, (index, weight) in enumerate(zip(row.termIndices, row.termWeights))]
-    leading = docs.sparkSession.createDataFrame(described, "topic int, place int, bucket string, weight double")
+    leading = spark.createDataFrame(described, "topic int, place int, bucket string, weight double")
     shown = read.select(F.explode("tokens").alias("word")).groupBy("word").count().withColumn("bucket", bucket(F.col("word"))) \
         .join(F.broadcast(leading.select("bucket").distinct()), "bucket") \
         .groupBy("bucket").agg(F.max_by("word", F.struct("count", "word")).alias("word"))
