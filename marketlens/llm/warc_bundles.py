@@ -77,14 +77,17 @@ def parse_records(data: bytes) -> Iterator[tuple]:
 
 
 class _Bundle:
-    """One file being written: frames are compressed as they fill, the seek table comes last."""
+    """One file being written: frames are compressed as they fill, the seek table comes last.
+
+    Each attempt of a task has files of its own, as a repeated one may meet its rows in another order.
+    The index names those of the attempt that counts.
+    """
 
     def __init__(self, folder: str, name: str):
         self.files, root = fs.FileSystem.from_uri(folder)
         self.files.create_dir(root, recursive=True)
-        self.path, self.uri = f"{root}/{name}", f"{folder}/{name}"
-        self.part = f"{self.path}.{TaskContext.get().taskAttemptId()}.part"
-        self.out = self.files.open_output_stream(self.part)
+        self.uri = f"{folder}/{name}"
+        self.out = self.files.open_output_stream(f"{root}/{name}", compression=None)  # frames are compressed here
         self.squeeze = zstandard.ZstdCompressor(level=3, write_checksum=True)
         self.frame, self.filled, self.frames, self.size, self.waiting = [], 0, [], 0, []
 
@@ -112,7 +115,6 @@ class _Bundle:
         table += struct.pack("<IBI", len(self.frames), 0, SEEK_TABLE)
         self.out.write(struct.pack("<II", SKIPPABLE, len(table)) + table)
         self.out.close()
-        self.files.move(self.part, self.path)  # a repeated task replaces its file by the same rows
 
 
 def write_bundles(pages: DataFrame, folder: str) -> DataFrame:
@@ -121,7 +123,7 @@ def write_bundles(pages: DataFrame, folder: str) -> DataFrame:
     Of pages with equal HTML the one with the largest ``page_id`` is stored as response and the
     others as revisits that refer to it. Null HTML is an empty payload. Rows that repeat this
     largest ``page_id`` are all responses, as are equal pages that all lack an id. Other columns
-    are ignored; an empty table writes no file.
+    are ignored; an empty table writes no file. Files that the index doesn't name are left from failed tasks.
     """
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                          F.coalesce("html", F.lit("")).alias("html")).withColumn("sha", F.sha1("html"))
@@ -132,12 +134,12 @@ def write_bundles(pages: DataFrame, folder: str) -> DataFrame:
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bundle, number, task = None, 0, TaskContext.get().partitionId()
+        bundle, number, task = None, 0, TaskContext.get()
         names = [field.split()[0] for field in INDEX.split(", ")]
         rows: list[tuple] = []
         for batch in chunks(batches, "html"):
             for page_id, url, html, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                bundle = bundle or _Bundle(folder, f"pages-{task:05d}-{number:03d}.warc.zst")
+                bundle = bundle or _Bundle(folder, f"pages-{task.partitionId():05d}-{task.taskAttemptId()}-{number:03d}.warc.zst")
                 rows += bundle.add(page_id, record(page_id, url, html.encode(), refers_to, date))
                 if bundle.size >= FILE_BYTES:
                     rows += bundle.close()
