@@ -11,6 +11,7 @@ the ``entries`` array this helper returns.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -35,6 +36,9 @@ PARSED_TYPE = T.StructType([
 ])
 
 
+_BLANKS = re.compile(r"[ \t\n\r]*")
+
+
 class _Number(str):
     """A JSON number kept as its original text."""
 
@@ -114,13 +118,70 @@ def parse_answer(raw: str | None, error: str | None) -> dict:
     return describe_answer(value)
 
 
-def array_elements(text: str) -> list | None:
-    """The elements of a text that is one complete JSON array; None for any other text."""
-    try:
-        value = _loads(text.lstrip("\ufeff"))
-    except (ValueError, RecursionError):
-        return None
-    return value if isinstance(value, list) else None
+class ArrayReader:
+    """Reads one JSON array piece by piece; ``ok`` turns false once the text can't be a single array.
+
+    It holds the elements that aren't complete yet, and tries to read them again only when that text
+    has doubled, so that the work grows in proportion to the text.
+    """
+
+    _decoder = json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_Number)
+
+    def __init__(self, least: int = 1 << 16):
+        self.ok, self._held, self._size = True, [], 0
+        self._least = self._next_try = least
+        self._expected = "start"  # or "first" (element or end), "element", "comma" (or end), "nothing"
+
+    def feed(self, piece: str) -> list:
+        """Take the next piece, which has to end with a closing brace, and return the elements it completes."""
+        if not self.ok:
+            return []
+        self._held.append(piece)
+        self._size += len(piece)
+        return self._read(last=False) if self._size >= self._next_try else []
+
+    def finish(self, piece: str = "") -> list:
+        """Take the end of the text and return the elements left. ``ok`` then tells if the array was complete."""
+        if not self.ok:
+            return []
+        self._held.append(piece)
+        elements = self._read(last=True)
+        self.ok = self.ok and self._expected == "nothing"
+        return elements
+
+    def _read(self, last: bool) -> list:
+        text, at, found = "".join(self._held), 0, []
+        if self._expected == "start":
+            text = text.lstrip("\ufeff")
+        while self.ok:
+            at = _BLANKS.match(text, at).end()
+            sign = text[at:at + 1]
+            if not sign:
+                break
+            if self._expected == "start" and sign == "[":
+                self._expected, at = "first", at + 1
+            elif self._expected in ("first", "comma") and sign == "]":
+                self._expected, at = "nothing", at + 1
+            elif self._expected == "comma" and sign == ",":
+                self._expected, at = "element", at + 1
+            elif self._expected in ("first", "element"):
+                try:
+                    element, at = self._decoder.raw_decode(text, at)
+                except json.JSONDecodeError as error:
+                    cut_off = error.pos >= len(text) or error.msg.startswith("Unterminated string")
+                    self.ok = cut_off and not last
+                    break
+                except (ValueError, RecursionError):
+                    self.ok = False
+                    break
+                found.append(element)
+                self._expected = "comma"
+            else:
+                self.ok = False
+        self._held = [text[at:]] if self.ok else []
+        self._size = len(text) - at
+        self._next_try = max(self._least, 2 * self._size)
+        return found
 
 
 def describe_answer(value) -> dict:

@@ -13,22 +13,32 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.skew import salted_join
 from marketlens.functions.text import LETTER_PATTERN, py_strip, words
+from marketlens.session import stored
 
 
 # ---- TF-IDF keywords ----------------------------------------------------------------------
 
+def term_counts(docs: DataFrame) -> DataFrame:
+    """How often (``n``) each article has each term, and its number of words: ``(article_id, term, n, n_words)``.
+
+    Terms are words with a letter. Written once, so that all that is asked of the words later reads
+    this narrow table and no text.
+    """
+    tokens = docs.select("article_id", words(F.col("text")).alias("w"))
+    counted = tokens.select("article_id", F.size("w").alias("n_words"), F.explode("w").alias("term")) \
+        .where(F.col("term").rlike(LETTER_PATTERN)) \
+        .groupBy("article_id", "term").agg(F.count(F.lit(1)).alias("n"), F.first("n_words").alias("n_words"))
+    return stored(counted, "term_counts")
+
+
 def top_keywords(docs: DataFrame, k: int = 3) -> DataFrame:
     """Top ``k`` terms per article by ``tf * ln(N / df)`` (rounded to 6 places), then term."""
-    tokens = docs.select("article_id", words(F.col("text")).alias("w"))
-    sized = tokens.select("article_id", F.size("w").alias("n_words"),
-                          F.explode("w").alias("term")).where(F.col("term").rlike(LETTER_PATTERN))
-    tf = sized.groupBy("article_id", "term").agg(
-        (F.count(F.lit(1)) / F.first("n_words")).alias("tf"))
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    n_docs = docs.agg(F.count(F.lit(1))).scalar()
-    scored = salted_join(tf, df, "term", salt_of="article_id").select(
+    counts = term_counts(docs)
+    df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    n_docs = docs.count()
+    scored = salted_join(counts, df, "term", salt_of="article_id").select(
         "article_id", "term",
-        F.round(F.col("tf") * F.log(n_docs / F.col("df")), 6).alias("score"))
+        F.round(F.col("n") / F.col("n_words") * F.log(n_docs / F.col("df")), 6).alias("score"))
     w = Window.partitionBy("article_id").orderBy(F.desc("score"), F.asc("term"))
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("article_id", F.col("rank").cast("int"), "term", "score")
@@ -68,34 +78,21 @@ def alias_table(aliases: DataFrame) -> DataFrame:
                           "canonical").where(F.col("n_words") > 0).distinct()
 
 
-def _gram_at(n: int):
-    """Lambda for ``transform``: the ``n`` words starting at position ``i``, space-joined."""
-    def gram(i: Column) -> Column:
-        return F.array_join(F.slice(F.col("w"), i, n), " ")
-    return gram
-
-
 def match_aliases(docs: DataFrame, aliases: DataFrame) -> DataFrame:
     """``(article_id, field, canonical, n_mentions)`` for aliases found as whole word runs.
 
-    Each article's word sequence is cut into the n-grams of every alias length present in the
-    dictionary; the n-grams are equi-joined to the aliases, so matching is a hash lookup per
-    n-gram rather than a scan of the dictionary per article.
+    Aliases are looked up by their first word. Each word of a text carries the few words after it, as
+    many as the longest alias has, so that the rest of an alias is checked within the joined row.
     """
     table = alias_table(aliases)
-    lengths = sorted(r[0] for r in table.select("n_words").distinct().collect())
-    if not lengths:
-        return docs.sparkSession.createDataFrame(
-            [], "article_id string, field string, canonical string, n_mentions bigint")
-    w = words(F.col("text"))
-    grams = [F.transform(F.sequence(F.lit(1), F.size("w") - n + 1), _gram_at(n)) for n in lengths]
-    # sequence(1, 0) or below is empty for texts shorter than the alias.
-    grams = [F.when(F.size("w") >= n, g).otherwise(F.array().cast("array<string>"))
-             for n, g in zip(lengths, grams)]
-    exploded = docs.select("article_id", w.alias("w")).select(
-        "article_id", F.explode(F.concat(*grams)).alias("gram"))
-    return exploded.join(table.drop("n_words"), "gram") \
-        .groupBy("article_id", "field", "canonical").agg(F.count(F.lit(1)).alias("n_mentions"))
+    longest = table.agg(F.max("n_words")).first()[0] or 1
+    table = table.select("field", "canonical", F.substring_index("gram", " ", 1).alias("first"),
+                         F.concat("gram", F.lit(" ")).alias("gram"))
+    runs = F.transform("w", lambda word, i: F.struct(
+        word.alias("first"), F.concat(F.array_join(F.slice("w", i + 1, longest), " "), F.lit(" ")).alias("run")))
+    found = docs.select("article_id", words(F.col("text")).alias("w")).select("article_id", F.inline(runs)) \
+        .join(table, "first").where(F.startswith("run", "gram"))
+    return found.groupBy("article_id", "field", "canonical").agg(F.count(F.lit(1)).alias("n_mentions"))
 
 
 ENTITY_FIELDS = ("topics", "people", "organizations", "locations", "products", "events",

@@ -1,4 +1,4 @@
-"""Learned article labels, topics and similarity with Spark ML.
+"""Learned article labels and topics with Spark ML.
 
 Text features are hashed TF-IDF of the article words (no vocabulary to collect), models are
 trained with distributed L-BFGS, and predictions are a narrow map over all articles.
@@ -172,7 +172,7 @@ def sentiment_score(probs: Column, classes: list[str]) -> Column:
             .otherwise(F.lit(0.05) * (p("Positive") - p("Negative"))))
 
 
-# ---- topics and similarity --------------------------------------------------------------------
+# ---- topics ------------------------------------------------------------------------------------
 
 def discover_topics(docs: DataFrame, k: int = 12, top_terms: int = 10, buckets: int = 1 << 16,
                     seed: int = 7) -> DataFrame:
@@ -210,29 +210,3 @@ def discover_topics(docs: DataFrame, k: int = 12, top_terms: int = 10, buckets:
         .groupBy("topic").agg(F.count(F.lit(1)).alias("n_articles"))
     return topics.join(dominant, "topic", "left").select(
         "topic", F.coalesce("n_articles", F.lit(0)).alias("n_articles"), "terms", "weights")
-
-
-def similar_articles(docs: DataFrame, k: int = 5, n_terms: int = 20,
-                     max_distance: float = 0.8, seed: int = 7) -> DataFrame:
-    """Nearest other articles: ``(article_id, rank, other_id, similarity)``.
-
-    Each article is represented by its ``n_terms`` most distinctive words (TF-IDF), which name
-    the companies, products and themes of its story. Candidate pairs come from a MinHash LSH
-    similarity join on those sets (only articles landing in a common bucket are compared, never
-    all pairs); similarity is the Jaccard overlap, and the ``k`` closest per article are kept.
-    """
-    from pyspark.ml.feature import MinHashLSH
-    from marketlens.operators.enrich import top_keywords
-    terms = top_keywords(docs, n_terms).groupBy("article_id").agg(
-        F.collect_list("term").alias("terms"))
-    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 20,
-                       binary=True).transform(terms)
-    lsh = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=5, seed=seed).fit(hashed)
-    pairs = lsh.approxSimilarityJoin(hashed, hashed, max_distance, "dist").select(
-        F.col("datasetA.article_id").alias("article_id"),
-        F.col("datasetB.article_id").alias("other_id"), "dist").where(
-        F.col("article_id") != F.col("other_id"))
-    w = Window.partitionBy("article_id").orderBy(F.asc("dist"), F.asc("other_id"))
-    ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("article_id", F.col("rank").cast("int"), "other_id",
-                         (F.lit(1.0) - F.col("dist")).alias("similarity"))

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.answer_json import PARSED_TYPE, array_elements, compact, describe_answer
+from marketlens.functions.answer_json import PARSED_TYPE, ArrayReader, compact, describe_answer
 from marketlens.session import stored
 
 # Elements handed back to Spark at a time.
@@ -22,24 +22,49 @@ def read_json_arrays(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     their text and ``NaN`` is allowed. ``quarantine`` has ``file``, ``element`` and ``reason``: a file
     that is no complete array (``not_an_array``, without ``element``) gives no objects, and an element
     that is no object with a key (``not_object``, ``empty_object``) is set aside alone. A missing path
-    raises. A file is parsed as a whole, so a task needs memory for its largest file.
+    raises; files without any byte are passed over, as in all of Spark's readers.
+
+    Large files are read by several tasks, cut at closing braces. The pieces of a file then pass
+    through one task in their order, which holds no more than a few elements at a time.
     """
     def parse(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def rows(elements: list) -> Iterator[pd.DataFrame]:
+            for at in range(0, len(elements), _SLICE):
+                found = [{"file": file, "element": None, **describe_answer(e)} for e in elements[at:at + _SLICE]]
+                for row, element in zip(found, elements[at:at + _SLICE]):
+                    row["element"] = compact(element) if row["reason"] else None
+                yield pd.DataFrame(found).astype({"n_keys": "Int32"})
+
+        def close() -> Iterator[pd.DataFrame]:
+            # The brace after the last piece is in the file only if the sizes say so.
+            yield from rows(reader.finish(waiting + "}" * (seen == size)))
+            if not reader.ok:
+                yield pd.DataFrame([{"file": file, "element": None, "reason": "not_an_array",
+                                     "n_keys": None, "answer": None, "entries": None}])
+
+        file = None
         for part in parts:
-            for file, text in zip(part["file"], part["value"]):
-                elements = array_elements(text)
-                if elements is None:
-                    yield pd.DataFrame([{"file": file, "element": None, "reason": "not_an_array",
-                                         "n_keys": None, "answer": None, "entries": None}])
-                    continue
-                for at in range(0, len(elements), _SLICE):
-                    rows = [{"file": file, "element": None, **describe_answer(e)} for e in elements[at:at + _SLICE]]
-                    for row, element in zip(rows, elements[at:at + _SLICE]):
-                        row["element"] = compact(element) if row["reason"] else None
-                    yield pd.DataFrame(rows).astype({"n_keys": "Int32"})
-
-    whole = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
+            for name, size_now, length, value in zip(part["file"], part["size"], part["length"], part["value"]):
+                if name != file:
+                    if file is not None:
+                        yield from close()
+                    file, size, reader, waiting, seen = name, size_now, ArrayReader(), "", 0
+                elif elements := reader.feed(waiting + "}"):
+                    yield from rows(elements)
+                waiting, seen = value, seen + length + 1
+        if file is not None:
+            yield from close()
+
+    pieces = spark.read.text(path, lineSep="}").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"),
+        F.octet_length("value").alias("length"), "value")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    in_order = pieces.repartition(tasks, "file").sortWithinPartitions("file", "block", "at").select("file", "size", "length", "value")
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PARSED_TYPE.fields)
-    parsed = stored(whole.mapInPandas(parse, f"file string, element string, {fields}"), "json_arrays")
-    return (parsed.where("reason IS NULL").select("file", "answer", "entries"),
-            parsed.where("reason IS NOT NULL").select("file", "element", "reason"))
+    parsed = stored(in_order.mapInPandas(parse, f"file string, element string, {fields}"), "json_arrays")
+    # What was read of a file before its damage doesn't count.
+    broken = parsed.where("reason = 'not_an_array'").select("file", "element", "reason")
+    whole = parsed.join(broken.select("file"), "file", "left_anti")
+    return (whole.where("reason IS NULL").select("file", "answer", "entries"),
+            whole.where("reason IS NOT NULL").select("file", "element", "reason").unionByName(broken))

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from marketlens.functions.answer_json import ArrayReader, _Number, compact
 from marketlens.plans import answer_jobs, archive_jobs, article_jobs
+from marketlens.sources.json_arrays import read_json_arrays
 
 
 def test_bad_files_and_elements_are_set_aside(spark, tmp_path):
@@ -28,6 +30,36 @@ def test_bad_files_and_elements_are_set_aside(spark, tmp_path):
         archive_jobs.import_crawl_archive(spark, str(tmp_path / "none"), str(tmp_path / "out"))
 
 
+@pytest.mark.parametrize("text, right", [
+    ('[]', True), (' [ {"a": "}{]["} , 1.50, "}" ]\n', True), ('\ufeff[{"a": {"b": {}}}]', True), ('[NaN, {"a": "\\"}"}]', True),
+    ('', False), ('{}', False), ('[{"a": 1}', False), ('[{"a": 1}]}', False), ('[{"a": 1},]', False), ('[{"a": 1} {"a": 1}]', False),
+    ('[{"a": 1}] []', False), ('[{"a": "}', False), ('[,{"a": 1}]', False), ('[{"a": 1}}', False), ('[{"a": tru}, {}]', False)])
+def test_arrays_are_read_piece_by_piece(text, right):
+    reader, pieces = ArrayReader(least=1), text.split("}")
+    found = [element for piece in pieces[:-1] for element in reader.feed(piece + "}")] + reader.finish(pieces[-1])
+    assert reader.ok == right
+    if right:
+        assert [compact(element) for element in found] == [compact(element) for element in json.loads(
+            text.lstrip("\ufeff"), parse_float=_Number, parse_int=_Number, parse_constant=_Number)]
+
+
+def test_large_and_damaged_files_are_cut_at_braces(spark, tmp_path):
+    rows = [{"n": n, "text": "a } b ü " * (n % 50), "deep": {"x": [{}]}} for n in range(4000)]
+    (tmp_path / "large.json").write_text(json.dumps(rows, ensure_ascii=False), "utf-8")
+    (tmp_path / "brace.json").write_text(json.dumps(rows[:3]) + "}", "utf-8")
+    (tmp_path / "cut.json").write_text(json.dumps(rows)[:-1], "utf-8")
+    (tmp_path / "empty.json").write_text("")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        objects, aside = read_json_arrays(spark, str(tmp_path))
+        assert sorted((json.loads(r.answer) for r in objects.collect()), key=lambda row: row["n"]) == rows
+        assert sorted((r.file.rsplit("/", 1)[1], r.reason) for r in aside.collect()) == [
+            (name, "not_an_array") for name in ("brace.json", "cut.json")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_stored_answers_keep_number_text(spark, tmp_path):
     (tmp_path / "in.json").write_text('[{"Title": "T", "relevance_score": 1.50, "severity_score": NaN}, {"title": null}]')
     rows = archive_jobs.import_insight_archive(spark, str(tmp_path / "in.json"), str(tmp_path / "out")).collect()
