@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import (
-    IDF, CountVectorizer, ElementwiseProduct, HashingTF, Normalizer, RegexTokenizer, StopWordsRemover,
+    IDF, CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer, RegexTokenizer, StopWordsRemover,
     StringIndexer, VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
@@ -189,11 +189,16 @@ def discover_topics(docs: DataFrame, k: int = 12, top_terms: int = 10, buckets:
     def bucket(word: Column) -> Column:
         return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("string")
     read = stored(stop.transform(tokens.transform(docs)).select("tokens", F.transform("tokens", bucket).alias("buckets")), "words")
-    counts = CountVectorizer(inputCol="buckets", outputCol="counts", vocabSize=buckets, minDF=1.0).fit(read)
+    # Buckets and articles have a fixed order, so that equal articles give equal topics on every run.
+    found = sorted(row.bucket for row in read.select(F.explode("buckets").alias("bucket")).distinct().collect())
+    if not found:
+        return docs.sparkSession.createDataFrame([], "topic int, n_articles long, terms array<string>, weights array<double>")
+    counts = CountVectorizerModel.from_vocabulary(found, "buckets", "counts")
     # Inference costs far more than reading, so also a small table is spread over all cores.
     spark = docs.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    counted = stored(counts.transform(read).select("counts").repartition(tasks), "word_counts")
+    text = F.xxhash64("buckets")
+    counted = stored(counts.transform(read.repartition(tasks, text).sortWithinPartitions(text)).select("counts"), "word_counts")
     rows = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted).select("features")
     model = LDA(k=k, maxIter=10, seed=seed, optimizer="online", subsamplingRate=1.0, learningOffset=1.0).fit(rows)
     described = [(row.topic, place, counts.vocabulary[index], weight) for row in model.describeTopics(top_terms).collect()
