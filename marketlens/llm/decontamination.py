@@ -49,12 +49,12 @@ OPENERS = (
 )
 
 # Scripts that don't part words, all above U+0E00: each character counts as one. Classes name plain letters
-# first, since those are decided fastest.
+# first, since those are decided fastest. Names in a row are taken possessively: that needs no stack, however long a list is.
 _UNPARTED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 _REST = rf"[a-zA-Z[\p{{L}}\p{{M}}&&[\x{{00}}-\x{{0E00}}[^{_UNPARTED}]]]]"
 _OPENER = rf"(?:{'|'.join(OPENERS)})(?!{_REST})"
 _NAME = rf"(?=[A-Z[\p{{Lu}}]])(?!{_OPENER}){_REST}+"
-_WORD = rf"{_NAME}(?:\s+{_NAME})*|{_REST}+|[\x{{0E01}}-\x{{10FFFF}}&&[{_UNPARTED}]]|\p{{Nd}}+(?:[.,]\p{{Nd}}+)*"
+_WORD = rf"{_NAME}(?:\s+{_NAME})*+|{_REST}+|[\x{{0E01}}-\x{{10FFFF}}&&[{_UNPARTED}]]|\p{{Nd}}+(?:[.,]\p{{Nd}}+)*+"
 
 
 def words(text: Column) -> Column:

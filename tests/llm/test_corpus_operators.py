@@ -106,6 +106,15 @@ def test_short_and_edited_questions(spark):
         [*((i, i) for i in range(6)), (6, 0), (7, 1), (8, 2), (9, 3), (10, 3), (11, 3), (12, 3)]
 
 
+def test_long_lists_of_names(spark):
+    asked = "Some farmer sells eggs at the market for 2 dollars each and keeps the rest"
+    # A made-up list of names, as an index or a register has it.
+    docs = [(1, "Alice Bob " * 100_000), (2, "Alice Bob " * 100_000 + ". " + asked), (3, "1,2.3," * 100_000)]
+    found = decontamination.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"),
+                                              spark.createDataFrame([(7, asked)], "item_id long, text string"))
+    assert [(row.doc_id, row.item_id) for row in found.collect()] == [(2, 7)]
+
+
 def test_shards_match_the_mixture(spark):
     docs = spark.createDataFrame(made_docs(), DOC)
     rows = sharding.interleaved_shards(docs, shards=4).collect()
