@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.answer_json import PARSED_TYPE, ArrayReader, compact, describe_answer
+from marketlens.functions.answer_json import PARSED_ARROW, PARSED_TYPE, SLICE, ArrayReader, compact, describe_answer
 from marketlens.session import stored
 
-# Elements handed back to Spark at a time.
-_SLICE = 1000
+_PARSED = pa.schema([("file", pa.string()), ("element", pa.string()), *PARSED_ARROW])
 
 
 def read_json_arrays(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -27,24 +26,23 @@ def read_json_arrays(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     Large files are read by several tasks, cut at closing braces. The pieces of a file then pass
     through one task in their order, which holds no more than a few elements at a time.
     """
-    def parse(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def rows(elements: list) -> Iterator[pd.DataFrame]:
-            for at in range(0, len(elements), _SLICE):
-                found = [{"file": file, "element": None, **describe_answer(e)} for e in elements[at:at + _SLICE]]
-                for row, element in zip(found, elements[at:at + _SLICE]):
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(elements: list) -> Iterator[pa.RecordBatch]:
+            for at in range(0, len(elements), SLICE):
+                found = [{"file": file, "element": None, **describe_answer(e)} for e in elements[at:at + SLICE]]
+                for row, element in zip(found, elements[at:at + SLICE]):
                     row["element"] = compact(element) if row["reason"] else None
-                yield pd.DataFrame(found).astype({"n_keys": "Int32"})
+                yield pa.RecordBatch.from_pylist(found, _PARSED)
 
-        def close() -> Iterator[pd.DataFrame]:
+        def close() -> Iterator[pa.RecordBatch]:
             # The brace after the last piece is in the file only if the sizes say so.
             yield from rows(reader.finish(waiting + "}" * (seen == size)))
             if not reader.ok:
-                yield pd.DataFrame([{"file": file, "element": None, "reason": "not_an_array",
-                                     "n_keys": None, "answer": None, "entries": None}])
+                yield pa.RecordBatch.from_pylist([{"file": file, "reason": "not_an_array"}], _PARSED)
 
         file = None
-        for part in parts:
-            for name, size_now, length, value in zip(part["file"], part["size"], part["length"], part["value"]):
+        for part in (batch[at:at + SLICE] for batch in batches for at in range(0, batch.num_rows, SLICE)):
+            for name, size_now, length, value in zip(*(column.to_pylist() for column in part.columns)):
                 if name != file:
                     if file is not None:
                         yield from close()
@@ -62,7 +60,7 @@ def read_json_arrays(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     in_order = pieces.repartition(tasks, "file").sortWithinPartitions("file", "block", "at").select("file", "size", "length", "value")
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PARSED_TYPE.fields)
-    parsed = stored(in_order.mapInPandas(parse, f"file string, element string, {fields}"), "json_arrays")
+    parsed = stored(in_order.mapInArrow(parse, f"file string, element string, {fields}"), "json_arrays")
     # What was read of a file before its damage doesn't count.
     broken = parsed.where("reason = 'not_an_array'").select("file", "element", "reason")
     whole = parsed.join(broken.select("file"), "file", "left_anti")
