@@ -1,9 +1,10 @@
 """Log probabilities of whole texts under a hashed maximum-entropy model.
 
-The next word is chosen in two steps: its class, by a softmax over hashed features of the words
-before it (the last one, the last two together, and each of the second and third last alone), then
-the word within its class, by its share there. Tasks take gradient steps on their own texts, and
-rounds of these are averaged, each feature by how often a task has seen it.
+The next word is chosen in two steps, both by hashed features of the words before it: its class, by a
+softmax (features are the last word, the last two together, and each of the second and third last alone),
+then the word within its class, by yes-or-no decisions down a binary tree (features are the last word and
+the last two together, each with the place in the tree). Tasks take gradient steps on their own texts,
+and rounds of these are averaged, each feature by how often a task has seen it.
 
 Words are counted over all texts learned from. Only the commonest go to every task; the counts of
 all others stay a table that is joined with the rare words of the scored texts.
@@ -29,6 +30,8 @@ from marketlens.session import stored
 COMMON, CLASSES = 2 ** 20, 16
 # Rows of the weight table (a power of two), and rounds of averaging.
 ROWS, ROUNDS = 2 ** 16, 2
+# Weights of all decisions between words (a power of two).
+CELLS = 2 ** 19
 # Tokens of a gradient step, and its rate.
 STEP, RATE = 4096, 0.5
 # Counted words that a task holds before it hands them on; parts that the weight table is averaged in.
@@ -71,6 +74,49 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+class WordTree:
+    """A binary tree over the common words of each class that halves their counts at every node.
+
+    The words stand in a row, class by class; a node is known by where it parts its stretch of that row.
+    ``odds`` holds the log odds of each node's right side by counts alone. The decisions that lead to the
+    word at ``place`` are ``size[place]`` entries of ``nodes`` and ``right``, from ``start[place]`` on.
+    """
+
+    def __init__(self, classes: np.ndarray, counts: np.ndarray):
+        row = np.argsort(classes[1:], kind="stable")
+        total = np.append(0, np.cumsum(counts[1:][row]))
+        self.odds = np.zeros(len(classes), np.float32)
+        ends = np.searchsorted(classes[1:][row], np.arange(CLASSES + 1))
+        at, low, high = np.arange(len(row)), ends[:-1][classes[1:][row]], ends[1:][classes[1:][row]]
+        steps = [(at[:0], at[:0], at[:0] > 0)]
+        while (more := high - low > 1).any():
+            at, low, high = at[more], low[more], high[more]
+            node = np.clip(np.searchsorted(total, (total[low] + total[high]) / 2), low + 1, high - 1)
+            self.odds[node] = np.log((total[high] - total[node]) / (total[node] - total[low]))
+            right = at >= node
+            steps.append((row[at] + 1, node, right))
+            low, high = np.where(right, node, low), np.where(right, high, node)
+        place, node, right = (np.concatenate(side) for side in zip(*steps, strict=True))
+        order = np.argsort(place, kind="stable")
+        self.nodes, self.right = node[order].astype(np.int32), right[order]
+        self.size = np.bincount(place, minlength=len(classes))
+        self.start = np.cumsum(self.size) - self.size
+
+    def decisions(self, weights: np.ndarray, past: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
+        """Of all decisions that lead to the given tokens: the token, the weight cells, the log odds of the right side, and if it is right."""
+        size = self.size[place]
+        token = np.repeat(np.arange(len(place)), size)
+        step = np.arange(len(token)) + np.repeat(self.start[place] - np.cumsum(size) + size, size)
+        node = self.nodes[step]
+        key = node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        cells = [(((group[token] ^ key) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(65 - CELLS.bit_length())).astype(np.int64)
+                 for group in past[:2]]
+        odds = self.odds[node]
+        for cell in cells:
+            odds += weights[cell]
+        return token, cells, np.clip(odds, -30, 30, out=odds), self.right[step]
+
+
 @dataclass
 class Vocabulary:
     """The commonest words, by hash: ``place`` in order of frequency (from 1; others have 0), class and count."""
@@ -106,10 +152,12 @@ class Vocabulary:
 
 @dataclass
 class LanguageModel:
-    """A vocabulary, the class weights of hashed features, and the table of all word counts."""
+    """A vocabulary, the weights of hashed features for classes and for words within them, and the table of all word counts."""
 
     vocabulary: Vocabulary
+    tree: WordTree
     weights: np.ndarray
+    word_weights: np.ndarray
     counts: DataFrame
 
 
@@ -148,16 +196,20 @@ def _learn_vocabulary(docs: DataFrame, counts: DataFrame) -> Vocabulary:
     return vocabulary
 
 
-def _features(said: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Rows of the weight table for each token, one per group of earlier words; before a text stands ``END``."""
+def _past(said: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Hashes of each group of earlier words, for each token; before a text stands ``END``."""
     def before(away: int) -> np.ndarray:
         word = np.full(len(said), END)
         same = owner[away:] == owner[:-away]
         word[away:][same] = said[:-away][same]
         return word
     one, two, three = before(1), before(2), before(3)
-    groups = (one, one * np.uint64(3) + two, two + np.uint64(1), three + np.uint64(2))
-    return np.stack([(mix(group) % np.uint64(ROWS)).astype(np.int64) for group in groups])
+    return np.stack([mix(group) for group in (one, one * np.uint64(3) + two, two + np.uint64(1), three + np.uint64(2))])
+
+
+def _features(past: np.ndarray) -> np.ndarray:
+    """Rows of the weight table for each token, one per group of earlier words."""
+    return (past % np.uint64(ROWS)).astype(np.int64)
 
 
 def _class_chances(weights: np.ndarray, share: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -172,22 +224,42 @@ def _class_chances(weights: np.ndarray, share: np.ndarray, rows: np.ndarray) ->
     return score
 
 
-def _learn_weights(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Fit the class weights: each round learns from its own part of the texts, all of them in total."""
+def _word_chances(tree: WordTree, weights: np.ndarray, past: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Log chance of each common token within its class; 0 for others."""
+    token, _, odds, right = tree.decisions(weights, past, place)
+    return -np.bincount(token, np.log1p(np.exp(np.where(right, -odds, odds))), minlength=len(place))
+
+
+def _learn_words(tree: WordTree, weights: np.ndarray, steps: np.ndarray, past: np.ndarray, place: np.ndarray) -> None:
+    """One gradient step on the decisions that lead to the given tokens."""
+    _, cells, odds, right = tree.decisions(weights, past, place)
+    slope = -RATE * (1 / (1 + np.exp(-odds)) - right)
+    for cell in cells:
+        before = steps[cell]
+        np.add.at(steps, cell, np.float32(1))
+        now = steps[cell]
+        np.add.at(weights, cell, (slope / np.sqrt(now * (now - before))).astype(np.float32))
+
+
+def _learn_weights(docs: DataFrame, vocabulary: Vocabulary, tree: WordTree) -> tuple[np.ndarray, np.ndarray]:
+    """Fit the weights of classes and words: each round learns from its own part of the texts, all of them in total."""
     spark = docs.sparkSession
     share = vocabulary.shares()[0]
-    weights = np.zeros((ROWS, CLASSES), np.float32)
-    size = ROWS // PARTS
+    weights, word_weights = np.zeros((ROWS, CLASSES), np.float32), np.zeros(CELLS, np.float32)
+    size, cells = ROWS // PARTS, CELLS // PARTS
     for turn in range(ROUNDS):
-        known = spark.sparkContext.broadcast((vocabulary, weights))
+        known = spark.sparkContext.broadcast((vocabulary, tree, weights, word_weights))
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            words, start = known.value
-            own, steps, columns = start.copy(), np.zeros(ROWS, np.int64), np.arange(CLASSES)
+            words, tree, *start = known.value
+            own, own_words = (table.copy() for table in start)
+            steps, word_steps, columns = np.zeros(ROWS, np.int64), np.zeros(CELLS, np.float32), np.arange(CLASSES)
             for batch in chunks(batches):
                 said, owner = tokens(batch.column("text"))
-                kind, features = words.classes[words.places(said)], _features(said, owner)
+                place, past = words.places(said), _past(said, owner)
+                kind, features = words.classes[place], _features(past)
                 for at in range(0, len(said), STEP):
+                    _learn_words(tree, own_words, word_steps, past[:, at:at + STEP], place[at:at + STEP])
                     rows = features[:, at:at + STEP]
                     slope = _class_chances(own, share, rows)
                     slope[np.arange(rows.shape[1]), kind[at:at + STEP]] -= 1
@@ -198,7 +270,8 @@ def _learn_weights(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
                         np.add.at(own.reshape(-1), (row[:, None] * CLASSES + columns).ravel(),
                                   (slope * slower.astype(np.float32)[:, None]).ravel())
             if steps.any():
-                table = np.column_stack([own * steps[:, None], steps]).astype(np.float32).reshape(PARTS, -1)
+                table = np.hstack([np.column_stack([own * steps[:, None], steps]).astype(np.float32).reshape(PARTS, -1),
+                                   np.column_stack([own_words * word_steps, word_steps]).astype(np.float32).reshape(PARTS, -1)])
                 yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([x.tobytes() for x in table])],
                                                  names=["part", "weights"])
 
@@ -213,17 +286,21 @@ def _learn_weights(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         learned = own_part.mapInArrow(learn, "part int, weights binary").repartition(PARTS // 8, "part") \
             .mapInArrow(add, "part int, weights binary").toArrow().to_pylist()
         for part in learned:
-            table = np.frombuffer(part["weights"]).reshape(size, CLASSES + 1)
+            whole = np.frombuffer(part["weights"])
+            table, words = whole[:-2 * cells].reshape(size, CLASSES + 1), whole[-2 * cells:].reshape(cells, 2)
             seen = table[:, -1] > 0
             weights[part["part"] * size:][:size][seen] = table[seen, :-1] / table[seen, -1:]
-    return weights
+            seen = words[:, 1] > 0
+            word_weights[part["part"] * cells:][:cells][seen] = words[seen, 0] / words[seen, 1]
+    return weights, word_weights
 
 
 def learn_language_model(docs: DataFrame) -> LanguageModel:
     """Learn from the whole ``text`` of every row of ``docs``; null texts count as empty."""
     counts = stored(count_words(docs), "word_counts")
     vocabulary = _learn_vocabulary(docs, counts)
-    return LanguageModel(vocabulary, _learn_weights(docs, vocabulary), counts)
+    tree = WordTree(vocabulary.classes, vocabulary.counts)
+    return LanguageModel(vocabulary, tree, *_learn_weights(docs, vocabulary, tree), counts)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -235,23 +312,24 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     empty, repeated rows are each scored, and other columns are ignored. A model that learned from no
     text expects new words only.
     """
-    known = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.weights))
+    known = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.tree, model.weights, model.word_weights))
     rare_schema = "array<struct<word: bigint, times: bigint>>"
     sums = ("common_known", "common_counts", "common_score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, weights = known.value
+        words, tree, weights, word_weights = known.value
         share, inside = words.shares()
         number = TaskContext.get().partitionId() << 40
         for batch in chunks(batches):
             n = batch.num_rows
             said, owner = tokens(batch.column("text"))
-            place, score = words.places(said), np.zeros(len(said))
-            features = _features(said, owner)
+            place, score, past = words.places(said), np.zeros(len(said)), _past(said, owner)
+            kind, features = words.classes[place], _features(past)
             for at in range(0, len(said), STEP):
                 chance = _class_chances(weights, share, features[:, at:at + STEP])
-                score[at:at + STEP] = chance[np.arange(len(chance)), words.classes[place[at:at + STEP]]]
-            score = np.log(np.maximum(score, 1e-30)) + inside[place]
+                score[at:at + STEP] = np.log(np.maximum(chance[np.arange(len(chance)), kind[at:at + STEP]], 1e-30)) \
+                    + _word_chances(tree, word_weights, past[:, at:at + STEP], place[at:at + STEP])
+            score += np.where(place > 0, 0, inside[0])
             other = np.flatnonzero(place == 0)
             other = other[np.lexsort((said[other], owner[other]))]
             word, text = said[other], owner[other]

@@ -53,19 +53,19 @@ def test_chances_of_all_next_words_sum_to_one(spark, learned):
     known = sorted({word for text in rows for word in split(text)} - {"\n"})
     asked = ["lu5 lu7", *(f"lu5 lu7 {word}" for word in [*known, "unseen"])]
 
-    def step(text: str) -> float:  # the chance of the last word, without that of the end
-        said, owner = language_model.tokens(language_model.pa.array([text]))
-        share, inside = model.vocabulary.shares()
-        chance = language_model._class_chances(model.weights, share, language_model._features(said, owner))
-        place = model.vocabulary.places(said)
-        return chance[-2, model.vocabulary.classes[place[-2]]] * math.exp(
-            inside[place[-2]] if place[-2] or text.endswith("unseen") else model.vocabulary.rare_word())
     last = model.vocabulary
-    end = language_model.tokens(language_model.pa.array([asked[0]]))
-    chance = language_model._class_chances(model.weights, last.shares()[0], language_model._features(*end))
-    place = last.places(end[0])[-1]
-    total = sum(map(step, asked[1:])) + chance[-1, last.classes[place]] * math.exp(last.shares()[1][place])
-    assert total == pytest.approx(1, abs=0.01)
+    share, inside = last.shares()
+
+    def chance(text: str, back: int, rare: float) -> float:  # of the token ``back`` places from the end
+        said, owner = language_model.tokens(language_model.pa.array([text]))
+        place, past = last.places(said), language_model._past(said, owner)
+        kind = last.classes[place]
+        classes = language_model._class_chances(model.weights, share, language_model._features(past))
+        words = language_model._word_chances(model.tree, model.word_weights, past, place)
+        return classes[-back, kind[-back]] * math.exp(words[-back] if place[-back] else rare)
+    total = sum(chance(text, 2, inside[0] if text.endswith("unseen") else last.rare_word()) for text in asked[1:]) \
+        + chance(asked[0], 1, inside[0])
+    assert total == pytest.approx(1, abs=0.001)
 
 
 def test_unseen_texts_score_above_single_words(spark, learned):
@@ -73,6 +73,16 @@ def test_unseen_texts_score_above_single_words(spark, learned):
     assert (found["score"] - found["base_score"]).sum() / found["n_tokens"].sum() > 0.1
 
 
+def test_words_of_a_class_depend_on_the_words_before(spark):
+    """Of words that stand equally often beside all others, each follows its own one in these made-up texts."""
+    draw = random.Random(5)
+    rows = [(i, " ".join(f"a{j} b{j}" for j in draw.choices(range(100), k=30)), 0) for i in range(600)]
+    model = learn_language_model(spark.createDataFrame(rows, DOC))
+    asked = [(0, " ".join(f"a{j} b{j}" for j in range(100)), 0), (1, " ".join(f"a{j} b{(j + 50) % 100}" for j in range(100)), 0)]
+    right, wrong = (row.score for row in score_texts(spark.createDataFrame(asked, DOC), model).orderBy("doc_id").collect())
+    assert right > wrong + 80
+
+
 def test_model_of_no_texts(spark):
     model = learn_language_model(spark.createDataFrame([], DOC))
     row = score_texts(spark.createDataFrame([(1, "some words", 0)], DOC), model).first()
