@@ -85,3 +85,10 @@ def test_money(spark):
     got = d.select(EN.money_amounts(F.col("text"))).first()[0]
     assert got == [Decimal("1500"), Decimal("0.75"), Decimal("2"), Decimal("1.25"),
                    Decimal("0.000005"), Decimal("0.000007")]
+
+
+def test_words_are_counted_where_their_text_is(spark):
+    """A row per word is far more than the text itself, so only texts may be shuffled."""
+    docs = spark.createDataFrame([("1", "made up words"), ("2", "made up")], "article_id string, text string")
+    plan = EN.counted_terms(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "hashpartitioning(article_id" in plan
