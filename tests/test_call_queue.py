@@ -9,6 +9,7 @@ import math
 import random
 import re
 
+from marketlens.operators import text_matches
 from marketlens.operators.as_of import as_of_join
 from marketlens.operators.completion import completed_insights
 from marketlens.operators.crawl import pagination_chains
@@ -76,6 +77,25 @@ def test_covering_texts_equal_all_pairs(spark):
     assert {(row.asked, row.offered): round(row.score, 9) for row in found} == wanted and len(found) == len(wanted)
 
 
+def test_texts_are_compared_block_by_block(spark, monkeypatch):
+    """The best offers are the same however few texts a task compares at a time."""
+    draw = random.Random(8)
+    asked, offered = ([(" ".join(draw.choices("abcdefghijkl", k=4)), i % 3) for i in range(150)] for _ in range(2))
+    favour = {text: max(n for other, n in offered if other == text) for text, _ in offered}
+    asked, offered = (spark.createDataFrame(side, "text string, favour long") for side in (asked, offered))
+    apart = covering_texts(asked, offered, 0.3, 1).select("asked", "offered")
+    every = collections.defaultdict(list)
+    never = {tuple(row) for row in apart.collect()}
+    for row in covering_texts(asked, offered, 0.3).collect():
+        if (row.asked, row.offered) not in never:
+            every[row.asked].append((-row.score, -favour[row.offered], row.offered))
+    monkeypatch.setattr(text_matches, "BLOCK", 20)
+    found = collections.defaultdict(list)
+    for row in covering_texts(asked, offered, 0.3, 3, apart).collect():
+        found[row.asked].append((-row.score, -favour[row.offered], row.offered))
+    assert {text: sorted(best) for text, best in found.items()} == {text: sorted(best)[:3] for text, best in every.items()}
+
+
 def test_ideas_for_gaps_come_from_other_articles(spark):
     rows = [(1, ["no cheap battery recycling"], ["battery recycling robots"]), (2, ["no cheap battery recycling", "no quiet drones"], None),
             (3, None, ["cheap battery recycling plant"]), (4, [], ["battery"]), (5, None, ["cheap battery recycling plant", None])]
