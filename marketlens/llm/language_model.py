@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -132,8 +133,18 @@ class Vocabulary:
         """Place of each word, 0 for those that aren't common."""
         if not len(self.words):
             return np.zeros(len(said), np.int64)
-        at = np.minimum(np.searchsorted(self.words, said), len(self.words) - 1)
-        return np.where(self.words[at] == said, self.place[at], 0)
+        starts, most = self.slots
+        at = starts.take((said >> np.uint64(44)).astype(np.int64))
+        for _ in range(most):
+            at += self.words.take(at, mode="clip") < said
+        return np.where(self.words.take(at, mode="clip") == said, self.place.take(at, mode="clip"), 0)
+
+    @cached_property
+    def slots(self) -> tuple[np.ndarray, int]:
+        """For each value of the first 20 bits, where its words start in ``words``, and how many words share one at most."""
+        starts = np.searchsorted(self.words, np.arange(2 ** 20 + 1, dtype=np.uint64) << np.uint64(44))
+        starts[-1] = len(self.words)
+        return starts[:-1], int(np.diff(starts).max())
 
     def shares(self) -> tuple[np.ndarray, np.ndarray]:
         """Share of each class in all tokens, and log share of each word in its class; place 0 is that of a new word."""
@@ -214,9 +225,9 @@ def _features(past: np.ndarray) -> np.ndarray:
 
 def _class_chances(weights: np.ndarray, share: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Chance of every class (columns) for each token."""
-    score = weights[rows[0]]
+    score = weights.take(rows[0], 0)
     for row in rows[1:]:
-        score += weights[row]
+        score += weights.take(row, 0)
     np.clip(score, -30, 30, out=score)
     np.exp(score, out=score)
     score *= share
@@ -230,6 +241,17 @@ def _word_chances(tree: WordTree, weights: np.ndarray, past: np.ndarray, place:
     return -np.bincount(token, np.log1p(np.exp(np.where(right, -odds, odds))), minlength=len(place))
 
 
+def _learn_classes(weights: np.ndarray, steps: np.ndarray, rows: np.ndarray, slope: np.ndarray) -> None:
+    """One gradient step on the classes of tokens with the given features."""
+    # Weights are added two at a time, as the parts of a complex number, which halves the work.
+    pairs, columns = weights.view(np.complex64).reshape(-1), np.arange(CLASSES // 2)
+    for row in rows:
+        seen = np.bincount(row, minlength=ROWS)
+        steps += seen
+        slower = (-RATE / np.sqrt(steps.take(row) * seen.take(row))).astype(np.float32)
+        np.add.at(pairs, (row[:, None] * (CLASSES // 2) + columns).ravel(), (slope * slower[:, None]).view(np.complex64).ravel())
+
+
 def _learn_words(tree: WordTree, weights: np.ndarray, steps: np.ndarray, past: np.ndarray, place: np.ndarray) -> None:
     """One gradient step on the decisions that lead to the given tokens."""
     _, cells, odds, right = tree.decisions(weights, past, place)
@@ -253,7 +275,7 @@ def _learn_weights(docs: DataFrame, vocabulary: Vocabulary, tree: WordTree) -> t
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, tree, *start = known.value
             own, own_words = (table.copy() for table in start)
-            steps, word_steps, columns = np.zeros(ROWS, np.int64), np.zeros(CELLS, np.float32), np.arange(CLASSES)
+            steps, word_steps = np.zeros(ROWS, np.int64), np.zeros(CELLS, np.float32)
             for batch in chunks(batches):
                 said, owner = tokens(batch.column("text"))
                 place, past = words.places(said), _past(said, owner)
@@ -263,12 +285,7 @@ def _learn_weights(docs: DataFrame, vocabulary: Vocabulary, tree: WordTree) -> t
                     rows = features[:, at:at + STEP]
                     slope = _class_chances(own, share, rows)
                     slope[np.arange(rows.shape[1]), kind[at:at + STEP]] -= 1
-                    for row in rows:
-                        seen = np.bincount(row, minlength=ROWS)
-                        steps += seen
-                        slower = -RATE / np.sqrt(steps[row] * seen[row])
-                        np.add.at(own.reshape(-1), (row[:, None] * CLASSES + columns).ravel(),
-                                  (slope * slower.astype(np.float32)[:, None]).ravel())
+                    _learn_classes(own, steps, rows, slope)
             if steps.any():
                 table = np.hstack([np.column_stack([own * steps[:, None], steps]).astype(np.float32).reshape(PARTS, -1),
                                    np.column_stack([own_words * word_steps, word_steps]).astype(np.float32).reshape(PARTS, -1)])

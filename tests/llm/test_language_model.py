@@ -87,3 +87,13 @@ def test_model_of_no_texts(spark):
     model = learn_language_model(spark.createDataFrame([], DOC))
     row = score_texts(spark.createDataFrame([(1, "some words", 0)], DOC), model).first()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and np.isclose(row.score, 0)
+
+
+def test_common_words_are_found_by_their_first_bits():
+    """Also where many words share these bits, and for words before the first and after the last."""
+    draw = random.Random(3)
+    words = np.unique(np.array([1, *(draw.getrandbits(64) for _ in range(500)), *((7 << 44) + i for i in range(40))], np.uint64))
+    place = np.array(draw.sample(range(1, len(words) + 1), len(words)))
+    known = language_model.Vocabulary(words, place, np.ones(len(words) + 1, int), np.zeros(len(words) + 1, int), 0, 0)
+    others = np.array([0, (7 << 44) + 40, 2 ** 64 - 1], np.uint64)
+    assert known.places(words).tolist() == place.tolist() and not known.places(others).any()
