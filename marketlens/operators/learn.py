@@ -1,4 +1,4 @@
-"""Learned article labels and topics with Spark ML.
+"""Learned article labels and topics.
 
 Text features are hashed TF-IDF of the article words (no vocabulary to collect), models are
 trained with distributed L-BFGS, and predictions are a narrow map over all articles.
@@ -11,9 +11,8 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import (
-    IDF, CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer, RegexTokenizer, StopWordsRemover,
+    IDF, ElementwiseProduct, HashingTF, Normalizer, RegexTokenizer, StopWordsRemover,
     StringIndexer, VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.labels import SECTOR_LABELS
 from marketlens.functions.text import WORD_PATTERN
+from marketlens.operators.topic_model import count_by_topic, learn_topics
 from marketlens.session import stored
 
 HELD_OUT_PREFIXES = ("e", "f")
@@ -187,31 +187,28 @@ def discover_topics(docs: DataFrame, k: int = 12, top_terms: int = 10, buckets:
     stop = StopWordsRemover(inputCol="raw", outputCol="tokens")
 
     def bucket(word: Column) -> Column:
-        return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("string")
-    read = stored(stop.transform(tokens.transform(docs)).select("tokens", F.transform("tokens", bucket).alias("buckets")), "words")
-    # Buckets and articles have a fixed order, so that equal articles give equal topics on every run.
-    found = sorted(row.bucket for row in read.select(F.explode("buckets").alias("bucket")).distinct().collect())
-    if not found:
-        return docs.sparkSession.createDataFrame([], "topic int, n_articles long, terms array<string>, weights array<double>")
-    counts = CountVectorizerModel.from_vocabulary(found, "buckets", "counts")
-    # Inference costs far more than reading, so also a small table is spread over all cores.
+        return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
+    # Inference costs far more than reading, so also a small table is spread over all cores. Articles
+    # have a fixed order, so that equal articles give equal topics on every run.
     spark = docs.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    text = F.xxhash64("buckets")
-    counted = stored(counts.transform(read.repartition(tasks, text).sortWithinPartitions(text)).select("counts"), "word_counts")
-    rows = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted).select("features")
-    model = LDA(k=k, maxIter=10, seed=seed, optimizer="online", subsamplingRate=1.0, learningOffset=1.0).fit(rows)
-    described = [(row.topic, place, counts.vocabulary[index], weight) for row in model.describeTopics(top_terms).collect()
-                 for place, (index, weight) in enumerate(zip(row.termIndices, row.termWeights))]
-    leading = spark.createDataFrame(described, "topic int, place int, bucket string, weight double")
-    shown = read.select(F.explode("tokens").alias("word")).groupBy("word").count().withColumn("bucket", bucket(F.col("word"))) \
-        .join(F.broadcast(leading.select("bucket").distinct()), "bucket") \
+    spread = docs.select("text").repartition(tasks, F.xxhash64("text")).sortWithinPartitions("text")
+    read = stored(stop.transform(tokens.transform(spread)).select(
+        "tokens", F.array_sort(F.transform("tokens", bucket)).alias("words")), "words")
+    found = read.select(F.explode(F.array_distinct("words")).alias("bucket")).groupBy("bucket").count().toPandas().sort_values("bucket")
+    if found.empty:
+        return spark.createDataFrame([], "topic int, n_articles long, terms array<string>, weights array<double>")
+    known = found["bucket"].to_numpy()
+    rarity = np.log((read.count() + 1) / (found["count"].to_numpy() + 1))
+    model, prior = learn_topics(read, known, rarity, k, seed=seed)
+    shares = model / model.sum(1, keepdims=True)
+    described = [(topic, place, int(known[index]), float(shares[topic, index])) for topic in range(k)
+                 for place, index in enumerate(np.argsort(-shares[topic], kind="stable")[:top_terms])]
+    leading = spark.createDataFrame(described, "topic int, place int, bucket int, weight double")
+    shown = read.select(F.explode("tokens").alias("word")).withColumn("bucket", bucket(F.col("word"))) \
+        .join(F.broadcast(leading.select("bucket").distinct()), "bucket").groupBy("bucket", "word").count() \
         .groupBy("bucket").agg(F.max_by("word", F.struct("count", "word")).alias("word"))
     topics = leading.join(shown, "bucket").groupBy("topic").agg(
         F.array_sort(F.collect_list(F.struct("place", "word", "weight"))).alias("t")).select(
         "topic", F.col("t.word").alias("terms"), F.col("t.weight").alias("weights"))
-    shares = vector_to_array("topicDistribution")
-    dominant = model.transform(rows).select((F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("topic")) \
-        .groupBy("topic").agg(F.count(F.lit(1)).alias("n_articles"))
-    return topics.join(dominant, "topic", "left").select(
-        "topic", F.coalesce("n_articles", F.lit(0)).alias("n_articles"), "terms", "weights")
+    return topics.join(count_by_topic(read, known, rarity, model, prior), "topic").select("topic", "n_articles", "terms", "weights")
